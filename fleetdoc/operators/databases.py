@@ -94,12 +94,15 @@ def database_state_changes(server_databases: DataFrame) -> DataFrame:
     previous capture's (NULL compared as a value)."""
     rows = server_databases.select(*DB_KEY, "captured_at", *STATE_ATTRIBUTES).distinct()
     w = Window.partitionBy(*DB_KEY).orderBy("captured_at")
+    with_prev = rows.select(*DB_KEY, "captured_at", *STATE_ATTRIBUTES,
+                            F.row_number().over(w).alias("seq"),
+                            *[F.lag(a).over(w).alias(f"prev_{a}") for a in STATE_ATTRIBUTES])
     changes = F.array(*[
-        F.struct(F.lit(a).alias("attribute"), F.lag(a).over(w).alias("old_value"),
+        F.struct(F.lit(a).alias("attribute"), F.col(f"prev_{a}").alias("old_value"),
                  F.col(a).alias("new_value"),
-                 (~F.col(a).eqNullSafe(F.lag(a).over(w))).alias("changed"))
+                 (~F.col(a).eqNullSafe(F.col(f"prev_{a}"))).alias("changed"))
         for a in STATE_ATTRIBUTES])
-    return (rows.select(*DB_KEY, "captured_at", F.row_number().over(w).alias("seq"),
-                        F.inline(changes))
-            .filter((F.col("seq") > 1) & F.col("changed"))
+    return (with_prev.filter(F.col("seq") > 1)
+            .select(*DB_KEY, "captured_at", F.inline(changes))
+            .filter(F.col("changed"))
             .select(*DB_KEY, "captured_at", "attribute", "old_value", "new_value"))
