@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdoc.functions.hashing import seeded_guid, seeded_hash
+from fleetdoc.session import checkpoint_root
 
 # The 26 words of the spelling alphabet, lower case, as used for drill names.
 SPELLING_ALPHABET = (
@@ -52,6 +53,7 @@ def number_sorted(df: DataFrame, column: str, name: str = "pos") -> DataFrame:
     has one row per partition. The sorted data is checkpointed so that the
     counts and the numbering see the same partitions.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (df.orderBy(column)
                .withColumn("__id", F.monotonically_increasing_id())
                .checkpoint())

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetdoc.session import checkpoint_root
 from fleetdoc.sources.tables import check_destination, table_snapshot
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -62,6 +63,34 @@ def _key_present(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
+def _overlapping_files(per_file: DataFrame) -> DataFrame:
+    """Flag each file whose minimum key is below the greatest maximum of the
+    files before it, in (min key, max key) order.
+
+    The file list is range-sorted across tasks. Each sorted partition takes
+    its running maximum locally; the greatest maximum of all earlier
+    partitions comes from a table with one row per partition, so no task
+    ever holds the whole file list.
+    """
+    spark = per_file.sparkSession
+    checkpoint_root(spark)
+    ordered = (per_file.orderBy("lo", "hi")
+               .withColumn("__part", F.spark_partition_id()).checkpoint())
+    in_part = Window.partitionBy("__part").orderBy("lo", "hi").rowsBetween(
+        Window.unboundedPreceding, -1)
+    part_max = ordered.groupBy("__part").agg(F.max("hi").alias("__part_hi"))
+    earlier = part_max.select(
+        "__part", F.max("__part_hi").over(
+            Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__before"))
+    flagged = ordered.join(F.broadcast(earlier), "__part").select(
+        "lo", F.max("hi").over(in_part).alias("__local"), "__before")
+    prior = F.when(F.col("__local").isNull(), F.col("__before")) \
+        .when(F.col("__before").isNull(), F.col("__local")) \
+        .otherwise(F.greatest("__local", "__before"))
+    return flagged.select((F.col("lo") < prior).alias("over"))
+
+
 def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """How far the stored files at ``path`` are from ``key`` order.
 
@@ -70,32 +99,41 @@ def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str]) ->
     max key), share of files after the first whose minimum is below the
     greatest earlier maximum. Rows with a NULL key are left out; a zero
     denominator gives 0. Only the key columns and file metadata are read.
+
+    The four partial figures are stacked as rows and summed in one final
+    aggregation.
     """
     key = list(key)
     rows = (spark.read.parquet(path)
             .select(*key, F.col("_metadata.file_path").alias("__file"),
                     F.col("_metadata.row_index").alias("__row")))
-    files_all = rows.select("__file").distinct()
     kept = rows.filter(_key_present(key)).select("__file", "__row", _key(key).alias("k"))
     in_file = Window.partitionBy("__file").orderBy("__row")
-    pairs = kept.select("__file", (F.col("k") < F.lag("k").over(in_file)).alias("fell"))
-    disorder = pairs.agg(F.count("fell").alias("pairs"),
-                         F.count_if(F.col("fell")).alias("falls"))
+    falls = kept.select((F.col("k") < F.lag("k").over(in_file)).alias("fell"))
     per_file = kept.groupBy("__file").agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
-    ordered = Window.orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
-    overlap = (per_file.select((F.col("lo") < F.max("hi").over(ordered)).alias("over"))
-               .agg(F.count("*").alias("files_with_keys"),
-                    F.count_if(F.col("over")).alias("overlapping")))
-    counts = rows.agg(F.count("*").alias("row_count"))
-    nfiles = files_all.agg(F.count("*").alias("file_count"))
+    figures = ("file_count", "row_count", "pairs", "falls", "keyed_files", "overlapping")
+
+    def part(df: DataFrame, **values: Column) -> DataFrame:
+        return df.select(*[values.get(f, F.lit(0)).cast("long").alias(f) for f in figures])
+
+    stacked = reduce(DataFrame.unionByName, [
+        part(rows.groupBy("__file").agg(F.count("*").alias("n")),
+             file_count=F.lit(1), row_count=F.col("n")),
+        part(falls, pairs=F.col("fell").isNotNull().cast("long"),
+             falls=F.coalesce(F.col("fell"), F.lit(False)).cast("long")),
+        part(_overlapping_files(per_file), keyed_files=F.lit(1),
+             overlapping=F.col("over").cast("long")),
+    ])
+    totals = stacked.agg(*[F.sum(f).alias(f) for f in figures])
 
     def pct(num, den):
         return F.when(den > 0, 100.0 * num / den).otherwise(F.lit(0.0))
 
-    out = (nfiles.crossJoin(counts).crossJoin(disorder).crossJoin(overlap)
-           .select("file_count", "row_count",
-                   pct(F.col("falls"), F.col("pairs")).alias("disorder_pct"),
-                   pct(F.col("overlapping"), F.col("files_with_keys") - 1).alias("overlap_pct")))
+    out = totals.select(
+        F.coalesce("file_count", F.lit(0)).alias("file_count"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        pct(F.col("falls"), F.col("pairs")).alias("disorder_pct"),
+        pct(F.col("overlapping"), F.col("keyed_files") - 1).alias("overlap_pct"))
     return out.withColumn("fragmentation_pct", F.greatest("disorder_pct", "overlap_pct"))
 
 
