@@ -41,14 +41,14 @@ def check_destination(df: DataFrame, dst: str) -> None:
             raise UnsafeDestinationError(f"destination {dst} overlaps source {src}")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return fs.exists(jpath)
 
 
@@ -77,7 +77,7 @@ def write_version(df: DataFrame, folder: str, compression: str = "snappy") -> st
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest committed version inside ``folder``, if any."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return None
     committed = []
