@@ -1,19 +1,90 @@
-"""Every job of the package by name, for command-line runs and tests."""
+"""Every job of the package by name, for command-line runs and tests.
+
+Each job is a function of ``(spark, tables_dir)`` returning a DataFrame;
+``tables_dir`` holds one Parquet export per telemetry relation.
+"""
 
 from __future__ import annotations
 
-from fleetdoc.plans import files
+from fleetdoc.plans import (audits, databases, files, indexes, ingest, models, querystore,
+                            statements, summary, tables, waits)
 
 JOBS = {
+    # Reports
+    "wait_stats_report": waits.wait_stats_report,
+    "wait_bottleneck_report": waits.wait_bottleneck_report,
     "disk_latency_report": files.disk_latency_report,
     "file_size_report": files.file_size_report,
+    "statement_texts": statements.statement_texts,
+    "top_cpu_statements": statements.top_cpu_statements,
+    "query_plan_history": querystore.query_plan_history,
+    "missing_index_ranking": indexes.missing_index_ranking,
+    "table_index_columns": indexes.table_index_columns,
+    "fragmented_indexes": indexes.fragmented_indexes,
+    # Worklists and plans
+    "index_maintenance_worklist": indexes.index_maintenance_worklist,
+    "recovery_model_drift": databases.recovery_model_drift,
+    "recovery_model_change_plan": databases.recovery_model_change_plan,
+    "random_database_drill": databases.random_database_drill,
+    # Interval deltas and what is built on them
+    "wait_stats_deltas": waits.wait_stats_deltas,
     "file_io_deltas": files.file_io_deltas,
+    "query_stats_deltas": statements.query_stats_deltas,
+    "wait_profile_share": waits.wait_profile_share,
+    "cpu_pressure_intervals": waits.cpu_pressure_intervals,
     "slow_file_intervals": files.slow_file_intervals,
     "fleet_latency_quantiles": files.fleet_latency_quantiles,
+    "top_statements_by_interval": statements.top_statements_by_interval,
+    "statement_fingerprints": statements.statement_fingerprints,
+    "top_fingerprints_fleet": statements.top_fingerprints_fleet,
+    "batch_cpu_share": statements.batch_cpu_share,
+    "distinct_statements_approx": statements.distinct_statements_approx,
+    "ewma_wait_baseline": waits.ewma_wait_baseline,
+    "wait_spikes": waits.wait_spikes,
+    # Feed audits
+    "instance_restarts": audits.instance_restarts,
+    "capture_completeness": audits.capture_completeness,
+    "late_export_audit": audits.late_export_audit,
+    "duplicate_export_audit": audits.duplicate_export_audit,
+    # Files and databases
     "database_size_rollup": files.database_size_rollup,
     "file_growth_trend": files.file_growth_trend,
     "days_until_file_full": files.days_until_file_full,
     "log_file_audit": files.log_file_audit,
     "autogrowth_risk": files.autogrowth_risk,
     "orphan_file_io": files.orphan_file_io,
+    "database_state_changes": databases.database_state_changes,
+    # Indexes
+    "duplicate_indexes": indexes.duplicate_indexes,
+    "redundant_prefix_indexes": indexes.redundant_prefix_indexes,
+    "missing_index_already_covered": indexes.missing_index_already_covered,
+    "heap_tables": indexes.heap_tables,
+    "disabled_indexes": indexes.disabled_indexes,
+    "fragmentation_trend": indexes.fragmentation_trend,
+    "maintenance_effect": indexes.maintenance_effect,
+    "indexes_per_table": indexes.indexes_per_table,
+    "fleet_missing_index_patterns": indexes.fleet_missing_index_patterns,
+    # Query store
+    "plan_regressions": querystore.plan_regressions,
+    "plan_count_per_query": querystore.plan_count_per_query,
+    "forced_plan_audit": querystore.forced_plan_audit,
+    "orphan_plans": querystore.orphan_plans,
+    "query_hash_groups": querystore.query_hash_groups,
+    # Loading
+    "telemetry_ingest": ingest.telemetry_ingest,
+    "capture_upsert": ingest.capture_upsert,
+    "table_load": tables.table_load,
+    # Stored-table upkeep
+    "table_statistics": tables.table_statistics,
+    "layout_fragmentation": tables.layout_fragmentation,
+    "table_reorganize": tables.table_reorganize,
+    "table_rebuild": tables.table_rebuild,
+    "table_compact": tables.table_compact,
+    "table_snapshot": tables.table_snapshot,
+    "table_maintain": tables.table_maintain,
+    # Models and summaries
+    "instance_wait_clusters": models.instance_wait_clusters,
+    "statement_cpu_outliers": models.statement_cpu_outliers,
+    "wait_forecast": models.wait_forecast,
+    "fleet_health_summary": summary.fleet_health_summary,
 }
