@@ -174,11 +174,13 @@ def redundant_prefix_indexes(index_catalog: DataFrame) -> DataFrame:
     narrow = (enabled.filter(~F.col("is_primary_key") & ~F.col("is_unique")
                              & (F.size("keys") > 0))
               .select(*TABLE_KEY, "index_id", "index_name", "keys"))
+    # Strict prefix lengths 1..n-1; sequence() would count down for n = 1.
+    lengths = F.when(F.size("keys") > 1, F.sequence(F.lit(1), F.size("keys") - 1)) \
+        .otherwise(F.array().cast("array<int>"))
     wider = enabled.select(
         *TABLE_KEY, F.col("index_id").alias("wider_index_id"),
         F.col("index_name").alias("wider_index_name"),
-        F.explode(F.transform(F.sequence(F.lit(1), F.size("keys") - 1),
-                              lambda k: F.slice("keys", 1, k))).alias("keys"))
+        F.explode(F.transform(lengths, lambda k: F.slice("keys", 1, k))).alias("keys"))
     return (narrow.join(wider, [*TABLE_KEY, "keys"])
             .filter(F.col("index_id") != F.col("wider_index_id"))
             .select(*TABLE_KEY, "index_id", "index_name", "wider_index_id",
