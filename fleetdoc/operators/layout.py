@@ -156,7 +156,7 @@ def table_reorganize(spark: SparkSession, src: str, dst: str,
     one file per partition, without a shuffle. Disorder becomes 0; overlap
     between files is not repaired."""
     df = spark.read.parquet(src)
-    check_destination(df, dst)
+    check_destination(df, dst, (src,))
     df.sortWithinPartitions(*key).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
@@ -169,7 +169,7 @@ def table_rebuild(spark: SparkSession, src: str, dst: str, key: Sequence[str],
     straddle two files). The file count defaults to the table size over
     ``target_mb``. ``src`` is only read."""
     df = spark.read.parquet(src)
-    check_destination(df, dst)
+    check_destination(df, dst, (src,))
     n = num_files or files_for(_source_bytes(spark, src)[1], target_mb)
     (df.repartitionByRange(n, *key).sortWithinPartitions(*key)
      .write.mode("errorifexists").parquet(dst))
@@ -185,7 +185,7 @@ def table_compact(spark: SparkSession, src: str, dst: str,
     row: files_before, files_after, row_count.
     """
     df = spark.read.parquet(src)
-    check_destination(df, dst)
+    check_destination(df, dst, (src,))
     files_before, total = _source_bytes(spark, src)
     n = files_for(total, target_mb)
     parts = df.rdd.getNumPartitions()
@@ -223,8 +223,8 @@ def table_maintain(spark: SparkSession, src: str, dst: str, key: Sequence[str],
     second snapshot.
     """
     source = spark.read.parquet(src)
-    check_destination(source, dst)
-    check_destination(source, backup_base)
+    check_destination(source, dst, (src,))
+    check_destination(source, backup_base, (src,))
     table_snapshot(source, backup_base, name, "BeforeChange", as_of).collect()
     before = layout_fragmentation(spark, src, key).first()
     if before["fragmentation_pct"] > REBUILD_ABOVE_PCT:

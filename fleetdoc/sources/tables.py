@@ -31,13 +31,18 @@ def _norm(path: str) -> str:
     return posixpath.normpath(p)
 
 
-def check_destination(df: DataFrame, dst: str) -> None:
+def check_destination(df: DataFrame, dst: str, roots: tuple[str, ...] = ()) -> None:
     """Refuse to write where the input is read from: rewriting a folder that
-    is being read deletes the rows before they are read."""
+    is being read deletes the rows before they are read.
+
+    The destination may not equal, contain or lie inside any folder holding
+    an input file of ``df``, nor any of the source ``roots``.
+    """
     target = _norm(dst)
-    for src in df.inputFiles():
-        s = _norm(src)
-        if s == target or s.startswith(target + "/") or target.startswith(s + "/"):
+    folders = {posixpath.dirname(_norm(f)) for f in df.inputFiles()}
+    folders |= {_norm(r) for r in roots}
+    for src in folders:
+        if target == src or src.startswith(target + "/") or target.startswith(src + "/"):
             raise UnsafeDestinationError(f"destination {dst} overlaps source {src}")
 
 
