@@ -164,3 +164,29 @@ def test_fleet_health_summary(spark, folder):
             assert r.max_write_latency_ms == (max(lat) if lat else None)
         if k in starts:
             assert r.restarts == len({x["sqlserver_start_time"] for x in starts[k]}) - 1
+
+
+def test_ewma_window_matches_recursion_on_a_long_series(spark):
+    # Made-up counters: 40 hourly captures of one wait type with varying increments.
+    base = dt.datetime(2026, 11, 1)
+    total, rows, incs = 0, [], [(i * 37) % 11 * 100 + 50 for i in range(40)]
+    for c, inc in enumerate(incs):
+        total += inc
+        at = base + dt.timedelta(hours=c)
+        rows.append((1, at, base, "WRITELOG", c, total, 5, 0, at))
+    ws = spark.createDataFrame(rows, "instance_id long, captured_at timestamp_ntz, "
+                               "sqlserver_start_time timestamp_ntz, wait_type string, "
+                               "waiting_tasks_count long, wait_time_ms long, "
+                               "max_wait_time_ms long, signal_wait_time_ms long, "
+                               "exported_at timestamp_ntz")
+    from fleetdoc.operators import waits
+    b, want = None, []
+    for r in incs[1:]:
+        b = r if b is None else 0.5 * r + 0.5 * b
+        want.append(b)
+    full = [r.baseline for r in waits.ewma_wait_baseline(ws, 0.5, 100)
+            .orderBy("interval_end").collect()]
+    short = [r.baseline for r in waits.ewma_wait_baseline(ws, 0.5, 12)
+             .orderBy("interval_end").collect()]
+    assert full == pytest.approx(want, rel=1e-12)
+    assert short == pytest.approx(want, abs=max(incs) * 0.5 ** 12)
