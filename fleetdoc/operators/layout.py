@@ -31,28 +31,57 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
+def _distinct_key(col: Column, dtype: T.DataType) -> Column:
+    """Text that is equal for two values exactly when grouping takes them as equal."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # Grouping takes -0.0 as 0.0 (and every NaN as one value, which the
+        # text form already does).
+        col = F.when(col == 0, F.lit(0).cast(dtype)).otherwise(col)
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(col)
+    return col.cast("string")
+
+
 def table_statistics(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, exact distinct non-NULL values, and the
     smallest and largest value in the column's own order, as text.
 
-    One aggregation computes every column's figures in a single scan.
+    Counts, minima and maxima come from one aggregation that combines
+    map-side. Distinct values are counted from a narrow (column, value)
+    unpivot: each task first drops its own repeats, so a value held by a
+    third of all rows still reaches the shuffle once per task, and no row is
+    copied with all its other columns as a multi-column distinct count
+    would.
     """
+    fields = df.schema.fields
     aggs = []
-    for f in df.schema.fields:
+    for f in fields:
         c = F.col(f"`{f.name}`")
         aggs += [F.count(c).alias(f"{f.name}__nn"),
-                 F.count_distinct(c).alias(f"{f.name}__nd"),
                  F.min(c).alias(f"{f.name}__min"), F.max(c).alias(f"{f.name}__max")]
     agg = df.agg(F.count("*").alias("__rows"), *aggs)
     rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
+        F.struct(F.lit(i).alias("column_index"),
+                 F.lit(f.name).alias("column_name"),
                  F.col("__rows").alias("row_count"),
                  (F.col("__rows") - F.col(f"`{f.name}__nn`")).alias("null_count"),
-                 F.col(f"`{f.name}__nd`").alias("distinct_count"),
                  _as_text(F.col(f"`{f.name}__min`"), f.dataType).alias("min_value"),
                  _as_text(F.col(f"`{f.name}__max`"), f.dataType).alias("max_value"))
-        for f in df.schema.fields])
-    return agg.select(F.inline(rows))
+        for i, f in enumerate(fields)])
+    figures = agg.select(F.inline(rows))
+    values = F.array(*[
+        F.struct(F.lit(i).alias("column_index"),
+                 _distinct_key(F.col(f"`{f.name}`"), f.dataType).alias("value"))
+        for i, f in enumerate(fields)])
+    distinct = (df.select(F.inline(values)).filter(F.col("value").isNotNull())
+                .distinct().groupBy("column_index")
+                .agg(F.count("*").alias("distinct_count")))
+    # Both sides hold one row per column of the table.
+    return (figures.join(F.broadcast(distinct), "column_index", "left")
+            .orderBy("column_index")
+            .select("column_name", "row_count", "null_count",
+                    F.coalesce("distinct_count", F.lit(0).cast("long")).alias("distinct_count"),
+                    "min_value", "max_value"))
 
 
 def _key(cols: Sequence[str]) -> Column:

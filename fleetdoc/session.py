@@ -40,16 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered; on a cluster the setting is required, because a
     machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by the cluster")
+        # The setting is fixed once the context starts, so a local session
+        # without one registers its folder with the context directly.
         root = tempfile.mkdtemp(prefix="fleetdoc-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -70,13 +70,14 @@ def _series_recompute(raw_dir: str, out_dir: str, relation: str, series: Sequenc
         if logs.batch_done(spark, out_dir, batch_id):
             return
         logs.append_batch(batch.distinct(), raw_dir, batch_id)
+        # The series of this batch; the planner broadcasts them when its
+        # size estimate is small and shuffles otherwise.
         touched = batch.select(*series).distinct()
         rows = (logs.read_log(spark, raw_dir, raw_schema)
-                .join(F.broadcast(touched), list(series), "left_semi"))
+                .join(touched, list(series), "left_semi"))
         new = compute(rows)
         log_so_far = logs.read_log(spark, out_dir, _out_schema(new))
-        old = logs.current(log_so_far, out_key).join(F.broadcast(touched), list(series),
-                                                     "left_semi")
+        old = logs.current(log_so_far, out_key).join(touched, list(series), "left_semi")
         logs.append_batch(logs.changes(new, old, out_key, batch_id), out_dir, batch_id)
 
     return handle

@@ -101,6 +101,24 @@ def test_clusters_separate_distinct_profiles(spark):
     assert got[1].top_wait_type == "WRITELOG" and got[5].top_wait_type == "ASYNC_NETWORK_IO"
 
 
+def test_clusters_with_one_instance(spark):
+    # Made-up counters of a single instance: one cluster, centred on it.
+    base = dt.datetime(2026, 11, 1)
+    rows = [(1, base + dt.timedelta(hours=6 * c), base, wt, c, (900 if wt == "WRITELOG" else 100)
+             * (c + 1), 5, 0, base + dt.timedelta(hours=6 * c))
+            for c in range(3) for wt in ("WRITELOG", "CXPACKET")]
+    ws = spark.createDataFrame(rows, "instance_id long, captured_at timestamp_ntz, "
+                               "sqlserver_start_time timestamp_ntz, wait_type string, "
+                               "waiting_tasks_count long, wait_time_ms long, "
+                               "max_wait_time_ms long, signal_wait_time_ms long, "
+                               "exported_at timestamp_ntz")
+    got = models.instance_wait_clusters(ws, k=3).collect()
+    assert len(got) == 1
+    assert got[0].cluster == 0 and got[0].cluster_size == 1
+    assert got[0].top_wait_type == "WRITELOG"
+    assert got[0].distance == pytest.approx(0.0, abs=1e-9)
+
+
 def test_outlier_flags_a_made_up_spike(spark):
     # Made-up statement counters: steady 100 us per execution, one interval at 5000.
     base = dt.datetime(2026, 11, 1)

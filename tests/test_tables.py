@@ -85,6 +85,18 @@ def test_statistics_brute_force(spark):
     assert got["l"][:3] == (4, 1, 2)
 
 
+def test_statistics_distinct_follows_grouping(spark):
+    # -0.0 and 0.0 group as one value, as do all NaNs; binary compares by bytes.
+    rows = [(0.0, b"\x00"), (-0.0, b"\x00\x01"), (float("nan"), None), (float("nan"), b"\xff"),
+            (None, b"\xff")] + [(7.5, b"\x07")] * 50
+    df = spark.createDataFrame(rows, "d double, b binary").repartition(3)
+    got = {r.column_name: tuple(r)[1:4] for r in layout.table_statistics(df).collect()}
+    for name in ("d", "b"):
+        expect = df.filter(F.col(name).isNotNull()).select(name).distinct().count()
+        assert got[name][2] == expect
+    assert got["d"] == (55, 1, 3) and got["b"] == (55, 1, 4)
+
+
 def test_maintain_rebuilds_and_snapshots(spark, shuffled, tmp_dir):
     out = layout.table_maintain(spark, shuffled, os.path.join(tmp_dir, "dst"), KEY,
                                 os.path.join(tmp_dir, "backups"), AS_OF, "qs").first()
