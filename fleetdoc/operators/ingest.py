@@ -13,12 +13,16 @@ the last committed one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fleetdoc.session import run_stamp
 from fleetdoc.sources import tables
 from fleetdoc.sources.schemas import KEYS
 from fleetdoc.sources.telemetry import conform
@@ -59,10 +63,18 @@ def ingest_relation(raw: DataFrame, relation: str, out: str) -> DataFrame:
                     .alias("duplicates_dropped")))
 
 
+def concurrently(fn: Callable[[str, DataFrame], DataFrame],
+                 inputs: dict[str, DataFrame]) -> list[DataFrame]:
+    """``fn(name, df)`` for every input, the independent Spark jobs of each
+    submitted from their own thread so the cluster runs them side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(inputs))) as pool:
+        return list(pool.map(lambda item: fn(*item), inputs.items()))
+
+
 def telemetry_ingest(raw: dict[str, DataFrame], out: str) -> DataFrame:
     """Ingest every export in ``raw`` (relation name to DataFrame)."""
     return reduce(DataFrame.unionByName,
-                  [ingest_relation(df, name, out) for name, df in raw.items()])
+                  concurrently(lambda name, df: ingest_relation(df, name, out), raw))
 
 
 # Natural keys of the counter tables: one stored row per capture key.
@@ -99,40 +111,101 @@ def batch_bounds(df: DataFrame, batches: int) -> list:
     return [lo + step * i for i in range(batches)] + [hi]
 
 
+def batch_number(bounds: list) -> Column:
+    """Batch of a row: i for ``exported_at`` in (bound i, bound i+1], the
+    first batch also taking the lowest bound."""
+    ts = F.col("exported_at")
+    last = len(bounds) - 2
+    expr = F.lit(last)
+    for i in range(last - 1, -1, -1):
+        expr = F.when(ts <= bounds[i + 1], F.lit(i)).otherwise(expr)
+    return expr
+
+
+# Stored counter tables are partitioned by the day of the capture, so a
+# batch of exports rewrites only the days it holds captures of.
+CAPTURE_DAY = "capture_day"
+
+
+def stored_day_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Current copy of each capture day of the stored table in ``folder``:
+    ``capture_day=<date>`` to the folder of its files, from the newest
+    committed batch that wrote the day."""
+    fs, jpath = tables.hadoop_fs(spark, folder)
+    if not fs.exists(jpath):
+        return {}
+    batch_dirs = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
+                        if st.isDirectory() and st.getPath().getName().startswith("b="))
+    current: dict[str, str] = {}
+    for name in batch_dirs:
+        version = tables.latest_version(spark, f"{folder.rstrip('/')}/{name}")
+        if version is None:
+            continue
+        vfs, vpath = tables.hadoop_fs(spark, version)
+        for st in vfs.listStatus(vpath):
+            part = st.getPath().getName()
+            if st.isDirectory() and part.startswith(CAPTURE_DAY + "="):
+                current[part] = st.getPath().toString()
+    return current
+
+
+def read_stored(spark: SparkSession, folder: str, schema: T.StructType,
+                days: Sequence[dt.date] | None = None) -> DataFrame | None:
+    """The stored table (or only the given capture days of it); None if empty."""
+    current = stored_day_paths(spark, folder)
+    if days is not None:
+        current = {d: current[d] for d in (f"{CAPTURE_DAY}={day.isoformat()}" for day in days)
+                   if d in current}
+    if not current:
+        return None
+    return spark.read.schema(schema).parquet(*sorted(current.values()))
+
+
 def upsert_captures(spark: SparkSession, name: str, rows: DataFrame, store: str,
                     batches: int = 4) -> DataFrame:
     """Merge ``rows`` into the stored table ``<store>/<name>`` batch by batch,
     in ``exported_at`` order, and return the stored table.
 
-    Batch i is written as a version inside ``b=<i>``; on restart, committed
-    batches are skipped, so no row is merged twice. The result does not depend on the
-    number of batches.
+    Batch i reads back only the capture days it touches, merges them with
+    its rows and writes them as a version inside ``b=<i>``, partitioned by
+    capture day; days it does not touch keep their earlier copy. On restart,
+    committed batches are skipped, so no row is merged twice. The result
+    does not depend on the number of batches.
     """
     key = CAPTURE_KEYS[name]
     rows = rows.filter(~_any_null(key))
+    schema = rows.schema
     folder = f"{store.rstrip('/')}/{name}"
     bounds = batch_bounds(rows, batches)
-    stored = None
+    if not bounds:
+        return rows.limit(0)
+    number = batch_number(bounds)
+    # Which capture days each batch touches: one row per (batch, day).
+    touched: dict[int, list] = {}
+    for r in rows.select(number.alias("b"), F.to_date("captured_at").alias("d")) \
+            .distinct().collect():
+        touched.setdefault(r.b, []).append(r.d)
     for i in range(len(bounds) - 1):
         batch_dir = f"{folder}/b={i:05d}"
-        done = tables.latest_version(spark, batch_dir)
-        if done is None:
-            lo, hi = bounds[i], bounds[i + 1]
-            after_lo = (F.col("exported_at") >= lo) if i == 0 else (F.col("exported_at") > lo)
-            batch = rows.filter(after_lo & (F.col("exported_at") <= hi))
-            done = tables.write_version(merge_latest(stored, batch, key), batch_dir)
-        stored = spark.read.parquet(done)
-    if stored is None:
-        return rows.limit(0)
-    return stored
+        if tables.latest_version(spark, batch_dir) is not None or i not in touched:
+            continue
+        stored = read_stored(spark, folder, schema, touched[i])
+        merged = merge_latest(stored, rows.filter(number == i), key) \
+            .withColumn(CAPTURE_DAY, F.to_date("captured_at"))
+        path = f"{batch_dir}/{tables.VERSION_PREFIX}{run_stamp()}"
+        tables.check_destination(merged, path)
+        merged.write.partitionBy(CAPTURE_DAY).parquet(path)
+    stored = read_stored(spark, folder, schema)
+    return stored if stored is not None else rows.limit(0)
 
 
 def capture_upsert(spark: SparkSession, counters: dict[str, DataFrame], store: str,
                    batches: int = 4) -> DataFrame:
     """Upsert each counter table; one row per table: table_name,
     stored_rows and max_captured_at."""
+    stored = concurrently(lambda name, df: upsert_captures(spark, name, df, store, batches),
+                          counters)
     return reduce(DataFrame.unionByName, [
-        upsert_captures(spark, name, df, store, batches)
-        .agg(F.count("*").alias("stored_rows"), F.max("captured_at").alias("max_captured_at"))
+        df.agg(F.count("*").alias("stored_rows"), F.max("captured_at").alias("max_captured_at"))
         .select(F.lit(name).alias("table_name"), "stored_rows", "max_captured_at")
-        for name, df in counters.items()])
+        for name, df in zip(counters, stored)])

@@ -6,6 +6,7 @@ import os
 from brute import distinct, group, table
 from conftest import data_root
 from fleetdoc.operators import ingest
+from fleetdoc.sources import tables
 from fleetdoc.sources.schemas import KEYS
 from fleetdoc.sources.telemetry import read_relation
 
@@ -62,3 +63,26 @@ def test_upsert_restart_reuses_committed_batches(spark, tmp_dir):
                               store, 3).collect()
     assert a == b
     assert isinstance(a[0].max_captured_at, dt.datetime)
+
+
+def test_upsert_rewrites_only_touched_days(spark, tmp_dir):
+    # Made-up wait counters: two capture days, then one late re-export of day one.
+    d1, d2 = dt.datetime(2026, 11, 1, 6), dt.datetime(2026, 11, 2, 6)
+    cols = ("instance_id long, captured_at timestamp_ntz, sqlserver_start_time timestamp_ntz, "
+            "wait_type string, waiting_tasks_count long, wait_time_ms long, "
+            "max_wait_time_ms long, signal_wait_time_ms long, exported_at timestamp_ntz")
+    rows = [(1, d1, d1, "WRITELOG", 1, 10, 1, 0, d1 + dt.timedelta(hours=1)),
+            (1, d2, d1, "WRITELOG", 2, 20, 1, 0, d2 + dt.timedelta(hours=1)),
+            (1, d1, d1, "WRITELOG", 1, 15, 1, 0, d2 + dt.timedelta(hours=40))]
+    df = spark.createDataFrame(rows, cols)
+    store = os.path.join(tmp_dir, "days")
+    # Three equal export windows: day one, day two, then the late day-one row.
+    stored = ingest.upsert_captures(spark, "wait_stats", df, store, batches=3)
+    got = {r.captured_at: r.wait_time_ms for r in stored.collect()}
+    assert got == {d1: 15, d2: 20}
+    folder = os.path.join(store, "wait_stats")
+    last = tables.latest_version(spark, os.path.join(folder, "b=00002"))
+    written = sorted(n for n in os.listdir(last.replace("file:", "")) if "=" in n)
+    assert written == ["capture_day=2026-11-01"]
+    current = ingest.stored_day_paths(spark, folder)
+    assert set(current) == {"capture_day=2026-11-01", "capture_day=2026-11-02"}
