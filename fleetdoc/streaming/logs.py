@@ -9,10 +9,14 @@ leaves at most an uncommitted attempt, which readers ignore.
 Output logs carry ``__batch`` and ``__active`` columns; the current table
 is the latest row per key, with retracted keys (``__active`` false) left
 out.
+
+Every batch is stored partitioned by ``instance_id``, so a reader that
+needs only some instances lists every batch but reads only their files.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,18 +49,76 @@ def batch_done(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return batch_id in committed_attempts(spark, folder)
 
 
+PARTITION = "instance_id"
+# Folder-name column of the per-instance partitions; ``instance_id`` itself
+# stays in the files.
+PART_DIR = "instance_part"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
 def append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the log unless already committed."""
     spark = df.sparkSession
     if batch_done(spark, folder, batch_id):
         return
+    _record_schema(spark, folder, df.schema)
     path = f"{folder.rstrip('/')}/batch={batch_id:09d}/attempt={run_stamp()}"
-    df.write.mode("errorifexists").parquet(path)
+    (df.withColumn(PART_DIR, F.col(PARTITION)).write.mode("errorifexists")
+     .partitionBy(PART_DIR).parquet(path))
+
+
+SCHEMA_FILE = "_schema.json"
+
+
+def _record_schema(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Keep the log's row schema beside its batches, so that a log whose
+    batches hold no rows still reads as an empty table of the right shape."""
+    fs, path = hadoop_fs(spark, f"{folder.rstrip('/')}/{SCHEMA_FILE}")
+    if fs.exists(path):
+        return
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def recorded_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    fs, path = hadoop_fs(spark, f"{folder.rstrip('/')}/{SCHEMA_FILE}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
+def log_folders(spark: SparkSession, folder: str,
+                instances: Sequence[int] | None = None) -> list[str]:
+    """Partition folders of every committed batch, or only of the given
+    instances."""
+    wanted = None if instances is None else {
+        f"{PART_DIR}={NULL_PART if i is None else i}" for i in instances}
+    jvm = spark.sparkContext._jvm
+    fs, _ = hadoop_fs(spark, folder)
+    found = []
+    for attempt in committed_attempts(spark, folder).values():
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt)):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(PART_DIR + "=") and \
+                    (wanted is None or name in wanted):
+                found.append(st.getPath().toString())
+    return found
 
 
-def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of the log; empty with ``schema`` if none."""
-    paths = list(committed_attempts(spark, folder).values())
+def read_log(spark: SparkSession, folder: str, schema: T.StructType,
+             instances: Sequence[int] | None = None) -> DataFrame:
+    """All committed batches of the log, or only their rows of the given
+    instances (read from those instances' partitions alone); empty with
+    ``schema`` if none."""
+    paths = log_folders(spark, folder, instances)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -69,16 +69,25 @@ def _series_recompute(raw_dir: str, out_dir: str, relation: str, series: Sequenc
         spark = batch.sparkSession
         if logs.batch_done(spark, out_dir, batch_id):
             return
-        logs.append_batch(batch.distinct(), raw_dir, batch_id)
-        # The series of this batch; the planner broadcasts them when its
-        # size estimate is small and shuffles otherwise.
-        touched = batch.select(*series).distinct()
-        rows = (logs.read_log(spark, raw_dir, raw_schema)
-                .join(touched, list(series), "left_semi"))
-        new = compute(rows)
-        log_so_far = logs.read_log(spark, out_dir, _out_schema(new))
-        old = logs.current(log_so_far, out_key).join(touched, list(series), "left_semi")
-        logs.append_batch(logs.changes(new, old, out_key, batch_id), out_dir, batch_id)
+        # The micro-batch is read several times below; keep it rather than
+        # reading its files again for each.
+        batch.persist()
+        try:
+            logs.append_batch(batch.distinct(), raw_dir, batch_id)
+            # Instances of this batch (a list of servers): only their log
+            # partitions are read back.
+            instances = [r[0] for r in batch.select(logs.PARTITION).distinct().collect()]
+            # The series of this batch; the planner broadcasts them when its
+            # size estimate is small and shuffles otherwise.
+            touched = batch.select(*series).distinct()
+            rows = (logs.read_log(spark, raw_dir, raw_schema, instances)
+                    .join(touched, list(series), "left_semi"))
+            new = compute(rows)
+            log_so_far = logs.read_log(spark, out_dir, _out_schema(new), instances)
+            old = logs.current(log_so_far, out_key).join(touched, list(series), "left_semi")
+            logs.append_batch(logs.changes(new, old, out_key, batch_id), out_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 
@@ -154,7 +163,9 @@ def latest_state_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _current_of(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
-    paths = list(logs.committed_attempts(spark, folder).values())
-    if not paths:
+    if not logs.committed_attempts(spark, folder):
         raise FileNotFoundError(f"no committed batch in {folder}")
-    return logs.current(spark.read.parquet(*paths), key)
+    paths = logs.log_folders(spark, folder)
+    log = spark.read.parquet(*paths) if paths else \
+        spark.createDataFrame([], logs.recorded_schema(spark, folder))
+    return logs.current(log, key)
