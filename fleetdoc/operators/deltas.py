@@ -6,8 +6,12 @@ gives the change over the interval since the previous row of its series. If
 the server restarted in between (a different start time) or any counter fell,
 the counters were reset and the delta is the current value itself.
 
-Exact repeated export rows count once. Deduplication and the series window
-share one hash partitioning on the series key: the data is shuffled once.
+Exact repeated export rows count once. Copies are dropped map-side, before
+the shuffle of the deduplication, so an export repeated many times reaches
+the shuffle once per task rather than landing whole in one task; the series
+window then partitions the distinct rows by series key. A series holds one
+row per capture, so no series grows with the number of instances or
+statements.
 """
 
 from __future__ import annotations
@@ -34,11 +38,10 @@ def counter_deltas(df: DataFrame, key: Sequence[str], counters: dict[str, str],
     """
     needed = list(dict.fromkeys([*key, *carry, order_col, *counters,
                                  *([start_col] if start_col else [])]))
-    clustered = df.repartition(*key)
     if copies_alike:
-        rows = clustered.dropDuplicates(list(copies_alike)).select(*needed)
+        rows = df.dropDuplicates(list(copies_alike)).select(*needed)
     else:
-        rows = clustered.dropDuplicates().select(*needed)
+        rows = df.dropDuplicates().select(*needed)
     w = Window.partitionBy(*key).orderBy(order_col)
     prev = {c: F.lag(c).over(w) for c in [*counters, order_col]}
     fell: Column = F.lit(False)

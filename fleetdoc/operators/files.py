@@ -120,10 +120,12 @@ def file_growth_trend(file_io_stats: DataFrame, min_captures: int = 3,
 
     x is days since ``epoch``; ``r2`` is NULL when the size never changes.
     Rows at one capture of a file are copies, so distinct (file, capture)
-    pairs are the distinct rows.
+    pairs are the distinct rows. Copies are dropped map-side before any
+    shuffle, and the fit's sums combine map-side too, so neither a file with
+    many captures nor a heavily repeated export lands whole in one task.
     """
     pts = (file_io_stats.select(*FILE_KEY, "captured_at", "size_on_disk_bytes")
-           .repartition(*FILE_KEY).dropDuplicates([*FILE_KEY, "captured_at"])
+           .dropDuplicates([*FILE_KEY, "captured_at"])
            .select(*FILE_KEY, _days_since(F.col("captured_at"), epoch).alias("x"),
                    F.col("size_on_disk_bytes").cast("double").alias("y")))
     fit = pts.groupBy(*FILE_KEY).agg(

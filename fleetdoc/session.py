@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import time
 import uuid
 
@@ -53,9 +54,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_stamp_lock = threading.Lock()
+_last_stamp_ns = 0
+
+
 def run_stamp() -> str:
-    """A sortable, unique name for one run's output."""
-    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    """A unique name for one run's output that sorts in creation order.
+
+    UTC time to the nanosecond, strictly increasing within the process (so
+    two outputs written in the same instant still sort in the order they
+    were made), then a random suffix against clashes between processes.
+    """
+    global _last_stamp_ns
+    with _stamp_lock:
+        ns = max(time.time_ns(), _last_stamp_ns + 1)
+        _last_stamp_ns = ns
+    secs, frac = divmod(ns, 1_000_000_000)
+    return (time.strftime("%Y%m%d%H%M%S", time.gmtime(secs)) + f"{frac:09d}-"
+            + uuid.uuid4().hex[:10])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

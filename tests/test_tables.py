@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from fleetdoc.operators import layout
+from fleetdoc.session import run_stamp
 from fleetdoc.sources import tables
 
 KEY = ["instance_id", "captured_at"]
@@ -136,3 +137,8 @@ def test_load_create_then_append(spark, tmp_dir):
     assert back.count() == 4 and back.schema == df.schema
     with pytest.raises(tables.UnsafeDestinationError):
         tables.table_load(spark.read.parquet(path), path, "append")
+
+
+def test_stamps_sort_in_creation_order():
+    stamps = [run_stamp() for _ in range(2000)]
+    assert stamps == sorted(stamps) and len(set(stamps)) == len(stamps)
