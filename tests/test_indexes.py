@@ -132,3 +132,40 @@ def test_rebuild_tier(spark):
         assert r.action == ("REBUILD" if rebuild else "REORGANIZE")
         assert r.command.endswith("REBUILD WITH (MAXDOP = 4, ONLINE = ON);" if rebuild
                                   else "REORGANIZE;")
+
+
+def _name_part(statement, from_end):
+    if statement is None:
+        return None
+    parts = re.findall(r"\[((?:[^\]]|\]\])*)\]", statement)
+    return parts[-from_end].replace("]]", "]") if len(parts) >= from_end else None
+
+
+def _lower_trim(value):
+    return None if value is None else value.strip(" ").lower()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fleet_missing_index_patterns(spark, folder):
+    d = os.path.join(data_root(), folder)
+    measure = {(s["instance_id"], s["group_handle"]):
+               float(s["avg_total_user_cost"]) * float(s["avg_user_impact"])
+               * float(s["user_seeks"] + s["user_scans"])
+               for s in table(d, "missing_index_stats")}
+    pats = {}
+    for r in table(d, "missing_index_details"):
+        parts = [_lower_trim(_name_part(r["statement"], n)) for n in (2, 1)]
+        key = (".".join(p for p in parts if p is not None),
+               *[_lower_trim(r[c]) for c in ("equality_columns", "inequality_columns",
+                                             "included_columns")])
+        agg = pats.setdefault(key, [set(), 0, 0.0])
+        agg[0].add(r["instance_id"])
+        agg[1] += 1
+        agg[2] += measure.get((r["instance_id"], r["index_group_handle"]), 0.0)
+    want = {k: (len(a[0]), a[1], a[2]) for k, a in pats.items() if len(a[0]) >= 2}
+    got = {tuple(r)[:4]: tuple(r)[4:]
+           for r in JOBS["fleet_missing_index_patterns"](spark, d).collect()}
+    assert set(got) == set(want)
+    for k, (instances, suggestions, total) in want.items():
+        assert got[k][:2] == (instances, suggestions)
+        assert got[k][2] == pytest.approx(total, rel=1e-9)

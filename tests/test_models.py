@@ -208,3 +208,14 @@ def test_ewma_window_matches_recursion_on_a_long_series(spark):
              .orderBy("interval_end").collect()]
     assert full == pytest.approx(want, rel=1e-12)
     assert short == pytest.approx(want, abs=max(incs) * 0.5 ** 12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spikes_are_baseline_rows_over_both_thresholds(spark, folder):
+    d = os.path.join(data_root(), folder)
+    cols = ["instance_id", "wait_type", "interval_end", "rate_ms_per_hour", "ratio"]
+    base = JOBS["ewma_wait_baseline"](spark, d).select(*cols).collect()
+    want = sorted((tuple(r) for r in base
+                   if r.ratio is not None and r.ratio > 3 and r.rate_ms_per_hour > 1000), key=repr)
+    got = sorted((tuple(r) for r in JOBS["wait_spikes"](spark, d).collect()), key=repr)
+    assert got == want
