@@ -82,10 +82,17 @@ def _series_recompute(raw_dir: str, out_dir: str, relation: str, series: Sequenc
             touched = batch.select(*series).distinct()
             rows = (logs.read_log(spark, raw_dir, raw_schema, instances)
                     .join(touched, list(series), "left_semi"))
-            new = compute(rows)
+            # The recomputed and the logged rows of the touched series are
+            # each compared twice below; both are bounded by this batch.
+            new = compute(rows).persist()
             log_so_far = logs.read_log(spark, out_dir, _out_schema(new), instances)
-            old = logs.current(log_so_far, out_key).join(touched, list(series), "left_semi")
-            logs.append_batch(logs.changes(new, old, out_key, batch_id), out_dir, batch_id)
+            old = (logs.current(log_so_far, out_key)
+                   .join(touched, list(series), "left_semi").persist())
+            try:
+                logs.append_batch(logs.changes(new, old, out_key, batch_id), out_dir, batch_id)
+            finally:
+                new.unpersist()
+                old.unpersist()
         finally:
             batch.unpersist()
 
