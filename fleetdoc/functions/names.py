@@ -11,8 +11,10 @@ def bracket(name: Column) -> Column:
     return F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
 
 
-# One bracketed part of a multi-part name, allowing doubled ]] inside.
-_PART = r"\[((?:[^\]]|\]\])*)\]"
+# One bracketed part of a multi-part name, allowing doubled ]] inside: runs
+# of other characters between doubled brackets, matched without recursing
+# per character.
+_PART = r"\[([^\]]*(?:\]\][^\]]*)*)\]"
 
 
 def name_part(multipart: Column, from_end: int) -> Column:
