@@ -8,10 +8,11 @@ the counters were reset and the delta is the current value itself.
 
 Exact repeated export rows count once. Copies are dropped map-side, before
 the shuffle of the deduplication, so an export repeated many times reaches
-the shuffle once per task rather than landing whole in one task; the series
-window then partitions the distinct rows by series key. A series holds one
-row per capture, so no series grows with the number of instances or
-statements.
+the shuffle once per task rather than landing whole in one task. The
+previous row is then found per series and capture day, with the first row
+of each day taking the last row of the series' latest earlier day from a
+table of one row per series and day: however long a series runs, no task
+holds more than one day of it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Series are windowed per capture day, so one very long series is spread
+# over as many tasks as it has days.
+DAY = "__capture_day"
+
 
 def counter_deltas(df: DataFrame, key: Sequence[str], counters: dict[str, str],
                    start_col: str | None = "sqlserver_start_time",
@@ -42,14 +47,27 @@ def counter_deltas(df: DataFrame, key: Sequence[str], counters: dict[str, str],
         rows = df.dropDuplicates(list(copies_alike)).select(*needed)
     else:
         rows = df.dropDuplicates().select(*needed)
-    w = Window.partitionBy(*key).orderBy(order_col)
-    prev = {c: F.lag(c).over(w) for c in [*counters, order_col]}
+    rows = rows.withColumn(DAY, F.to_date(order_col))
+    tracked = [order_col, *counters, *([start_col] if start_col else [])]
+    # Previous row within the same series and capture day.
+    in_day = Window.partitionBy(*key, DAY).orderBy(order_col)
+    local = rows.withColumn("__local", F.lag(F.struct(*tracked)).over(in_day))
+    # The first row of a day takes the last row of the series' latest
+    # earlier day. Copies are alike, so the last rows come straight from the
+    # input, combined map-side to one row per series and day per task, and
+    # are then lagged over the days of each series.
+    last_of_day = (df.select(*key, *tracked).withColumn(DAY, F.to_date(order_col))
+                   .groupBy(*key, DAY)
+                   .agg(F.max_by(F.struct(*tracked), order_col).alias("__last")))
+    carried = last_of_day.select(*key, DAY, F.lag("__last").over(
+        Window.partitionBy(*key).orderBy(DAY)).alias("__carry"))
+    prev = F.coalesce(F.col("__local"), F.col("__carry"))
     fell: Column = F.lit(False)
     for c in counters:
         fell = fell | (F.col(c) < prev[c])
     if start_col:
-        fell = fell | (F.col(start_col) != F.lag(start_col).over(w))
-    with_prev = rows.select(
+        fell = fell | (F.col(start_col) != prev[start_col])
+    with_prev = local.join(carried, [*key, DAY], "left").select(
         *needed,
         *[prev[c].alias(f"__prev_{c}") for c in counters],
         prev[order_col].alias("interval_start"),
