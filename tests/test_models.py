@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brute import group, series_deltas, table, tdiv
 from conftest import data_root
 from fleetdoc.functions.waits import BENIGN_WAITS
-from fleetdoc.operators import models
+from fleetdoc.operators import models, waits
 from fleetdoc.plans.registry import JOBS
 
 WAIT_COUNTERS = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
@@ -219,3 +219,33 @@ def test_spikes_are_baseline_rows_over_both_thresholds(spark, folder):
                    if r.ratio is not None and r.ratio > 3 and r.rate_ms_per_hour > 1000), key=repr)
     got = sorted((tuple(r) for r in JOBS["wait_spikes"](spark, d).collect()), key=repr)
     assert got == want
+
+
+def test_ewma_baseline_over_a_long_series(spark):
+    # Made-up counters: one wait type captured every 3 hours for 40 days,
+    # with an uneven rate and a day without captures.
+    start = dt.datetime(2026, 11, 1)
+    rows, total = [], 0
+    for i in range(320):
+        at = start + dt.timedelta(hours=3 * i)
+        if at.date() == dt.date(2026, 11, 20):
+            continue
+        total += 1000 + (i * 37) % 500 + (4000 if i % 50 == 0 else 0)
+        rows.append((1, at, start, "WRITELOG", i, total, 5, 0, at))
+    ws = spark.createDataFrame(rows, "instance_id long, captured_at timestamp_ntz, "
+                               "sqlserver_start_time timestamp_ntz, wait_type string, "
+                               "waiting_tasks_count long, wait_time_ms long, "
+                               "max_wait_time_ms long, signal_wait_time_ms long, "
+                               "exported_at timestamp_ntz")
+    want, base = [], None
+    for prev, cur in zip(rows, rows[1:]):
+        rate = (cur[5] - prev[5]) / ((cur[1] - prev[1]).total_seconds() / 3600)
+        ratio = rate / base if base else None
+        base = rate if base is None else 0.3 * rate + 0.7 * base
+        want.append((cur[1], rate, base, ratio))
+    got = sorted((r.interval_end, r.rate_ms_per_hour, r.baseline, r.ratio)
+                 for r in waits.ewma_wait_baseline(ws).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[0] == w[0] and g[1] == pytest.approx(w[1]) and g[2] == pytest.approx(w[2])
+        assert (g[3] is None and w[3] is None) or g[3] == pytest.approx(w[3])
