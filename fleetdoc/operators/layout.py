@@ -194,14 +194,21 @@ def table_rebuild(spark: SparkSession, src: str, dst: str, key: Sequence[str],
                   num_files: int | None = None, target_mb: float = DEFAULT_TARGET_MB
                   ) -> DataFrame:
     """Full repair: range-partition by ``key`` and sort each range, so files
-    are internally sorted and cover disjoint key ranges (equal keys never
-    straddle two files). The file count defaults to the table size over
+    are internally sorted and their key ranges do not overlap. Each row's
+    source file and position break ties in the range key, so rows of one
+    very common key (or many copies of one row) are spread over several
+    files instead of one task; such files share only that boundary key. The
+    tie-break is fixed by the stored table, so a retried task places every
+    row as before. The file count defaults to the table size over
     ``target_mb``. ``src`` is only read."""
     df = spark.read.parquet(src)
     check_destination(df, dst, (src,))
     n = num_files or files_for(_source_bytes(spark, src)[1], target_mb)
-    (df.repartitionByRange(n, *key).sortWithinPartitions(*key)
-     .write.mode("errorifexists").parquet(dst))
+    cols = df.columns
+    placed = df.select(*cols, F.xxhash64("_metadata.file_path").alias("__file"),
+                       F.col("_metadata.row_index").alias("__row"))
+    (placed.repartitionByRange(n, *key, "__file", "__row").sortWithinPartitions(*key)
+     .select(*cols).write.mode("errorifexists").parquet(dst))
     return spark.read.parquet(dst)
 
 

@@ -142,3 +142,17 @@ def test_load_create_then_append(spark, tmp_dir):
 def test_stamps_sort_in_creation_order():
     stamps = [run_stamp() for _ in range(2000)]
     assert stamps == sorted(stamps) and len(set(stamps)) == len(stamps)
+
+
+def test_rebuild_spreads_one_hot_key(spark, tmp_dir):
+    # Made-up table: one key value holds most rows, as copies of one row.
+    src = os.path.join(tmp_dir, "hot")
+    rows = [(7, "same")] * 3000 + [(k, "x") for k in range(300)]
+    spark.createDataFrame(rows, "k int, v string").repartition(6).write.parquet(src)
+    out = os.path.join(tmp_dir, "hot_rebuilt")
+    rebuilt = layout.table_rebuild(spark, src, out, ["k"], num_files=4)
+    assert _same_rows(spark.read.parquet(src), rebuilt)
+    per_file = rebuilt.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 4 and max(r["count"] for r in per_file) < 3000
+    m = layout.layout_fragmentation(spark, out, ["k"]).first()
+    assert (m.disorder_pct, m.overlap_pct) == (0, 0)
