@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.llm import decontaminate, shards, vectors, warc
+from fleetdoc.llm import decontaminate, grading, language_model, shards, vectors, warc
 from fleetdoc.session import scratch_path
 
 
@@ -45,3 +45,22 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = shards.write_shards(_table(spark, tables_dir, "documents"),
                                   scratch_path(spark, "shards"), "doc_id", "text")
     return written.select("doc_id", "shard", F.octet_length("text").alias("n_bytes"), "shard_bytes")
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learned from six sevenths of them."""
+    seventh = F.crc32(F.col("doc_id").cast("string")) % 7
+    return language_model.score_documents(_table(spark, tables_dir, "documents"), seventh != 2)
+
+
+def model_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with grades learned from ratings: 0 toxic, 1 poor, 2 good."""
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    return grading.grade_documents(docs, grading.fit_grades(docs, labels, grade))
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to keep."""
+    graded = model_grades(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return graded.select("doc_id", "expected_grade", "top_probability",
+                         (F.col("top_probability") >= grading.KEEP_PROBABILITY).alias("kept"))
