@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.llm import decontaminate, grading, language_model, shards, vectors, warc
+from fleetdoc.llm import decontaminate, grading, language_model, shards, tokenizer, vectors, warc
 from fleetdoc.session import scratch_path
 
 
@@ -64,3 +66,14 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     graded = model_grades(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return graded.select("doc_id", "expected_grade", "top_probability",
                          (F.col("top_probability") >= grading.KEEP_PROBABILITY).alias("kept"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode and decode every document; count its tokens and digest both results."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = tokenizer.encode_texts(docs, vocabulary).drop("text")
+    return tokenizer.decode_tokens(encoded, vocabulary).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
