@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.llm import decontaminate, grading, language_model, shards, tokenizer, vectors, warc
+from fleetdoc.llm import decontaminate, grading, language_model, licenses, shards, shingle_join, tokenizer, vectors, warc
 from fleetdoc.session import scratch_path
 
 
@@ -77,3 +77,13 @@ def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | Non
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their places."""
+    return licenses.find_notices(_table(spark, tables_dir, "documents"))
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 0.8 of their five-word shingles."""
+    return shingle_join.similar_documents(_table(spark, tables_dir, "documents"))
