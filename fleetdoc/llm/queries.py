@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.llm import decontaminate, grading, language_model, licenses, shards, shingle_join, tokenizer, vectors, warc
+from fleetdoc.llm import decontaminate, grading, language_model, licenses, repeats, shards, shingle_join, tokenizer, vectors, warc
 from fleetdoc.session import scratch_path
 
 
@@ -87,3 +87,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word shingles."""
     return shingle_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -66,6 +66,14 @@ def slice_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
                + (ends - starts).astype(np.uint64))
 
 
+def running_hashes(total: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` bytes, from their running hash."""
+    low, high = _power_blocks(_BASE_INVERSE, len(total))
+    out = total[size:] - total[:-size]
+    out *= np.multiply.outer(high, low).ravel()[:len(out)]
+    return mix(out + np.uint64(size))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column, joined, and where each text starts (and the end).
 
