@@ -262,7 +262,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
 
     A character of which a cut leaves only some bytes goes as a whole.
     """
-    found = remove_repeats(docs, doc_id, text, length)
+    found, columns = remove_repeats(docs, doc_id, text, length), docs.columns
 
     def decode(batches):
         for batch in batches:
@@ -271,7 +271,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
                 batch.column(at).to_pylist(), batch.column("removed").to_pylist(), batch.column("kept").to_pylist(),
                 strict=True)]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(
-                docs.columns)
+                columns)
 
     return found.mapInArrow(decode, docs.schema)
 
