@@ -27,7 +27,7 @@ from fleetdoc.llm.storage import stored
 from fleetdoc.llm.suffixes import suffix_array
 from fleetdoc.llm.words import byte_hashes, pieces, running_hashes, slice_hashes
 
-LENGTH, ANCHOR = 100, 24
+LENGTH, ANCHOR = 100, 32
 # Text that one suffix array covers, in which all stretches of an anchor must lie,
 # and text that one task receives.
 ARRAY_BYTES, TASK_BYTES = 1 << 15, 1 << 20
@@ -99,7 +99,7 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
             found["doc"], found["row"] = rows.column("doc").to_numpy()[at], rows.column("row").to_numpy()[at]
             held.append(found)
             size += len(found)
-            if size > 2_000_000:
+            if size > 500_000:
                 yield from flush(held)
                 held, size = [], 0
         if size:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 # Texts are worked through in pieces of about this many bytes (a longer text
 # is a piece by itself), which bounds a task's memory and stays in cache.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
