@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetdoc.llm.components import connected, link
 from fleetdoc.llm.storage import stored
-from fleetdoc.llm.words import SPACED, WordTable, mix, pieces
+from fleetdoc.llm.words import SPACED, WordTable, gather, mix, pieces
 
 SHINGLE = 5
 # Work of one list entry, with the comparisons it leads to, in subsets listed.
@@ -186,11 +186,14 @@ def _meetings(docs: DataFrame) -> DataFrame:
         signature, node, again = _chains(*(np.concatenate(x) for x in zip(*held, strict=True)))
         pairs = _pairs(node, again)
         # Later tasks need each signature once; the pairs made here tell the rest.
+        # Beside the bucket, 32 bits of a signature do: the cells sort out the
+        # few sets that meet by chance.
         signature, node = signature[~again], node[~again]
         cuts = np.searchsorted(signature, np.arange(1, buckets, dtype=np.uint64) << shift)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(buckets + 1, dtype=np.int32) - 1),
-             pa.array([pairs.column(0).to_numpy().tobytes(), *(x.tobytes() for x in np.split(signature, cuts))], pa.binary()),
+             pa.array([pairs.column(0).to_numpy().tobytes(), *(x.astype(np.uint32).tobytes() for x in np.split(signature, cuts))],
+                      pa.binary()),
              pa.array([pairs.column(1).to_numpy().tobytes(), *(x.tobytes() for x in np.split(node, cuts))], pa.binary())],
             ["bucket", "signatures", "nodes"])
 
@@ -199,7 +202,7 @@ def _meetings(docs: DataFrame) -> DataFrame:
         if table["bucket"][0].as_py() < 0:
             ids, roots = link(np.frombuffer(b"".join(table["signatures"].to_pylist()), dtype=np.int64), nodes)
             return pa.table({"a": ids, "b": roots})
-        found = np.frombuffer(b"".join(table["signatures"].to_pylist()), dtype=np.uint64)
+        found = np.frombuffer(b"".join(table["signatures"].to_pylist()), dtype=np.uint32)
         _, nodes, again = _chains(found, nodes)
         return pa.Table.from_batches([_pairs(nodes, again)])
 
@@ -212,27 +215,25 @@ def _meetings(docs: DataFrame) -> DataFrame:
 def _cell_links(table: pa.Table) -> pa.Table:
     """Links that connect the linked sets of one cell (keys of both sets)."""
     sizes = np.array([len(x) // 8 for x in table["shingles"].to_pylist()])
-    order = np.argsort(sizes, kind="stable")
-    keys, sizes = table["key"].to_numpy()[order], sizes[order]
-    packed = table["shingles"].take(pa.array(order)).to_pylist()
-    names, shingles = np.unique(np.frombuffer(b"".join(packed), dtype=np.uint64), return_inverse=True)
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    group, waiting, mark = np.arange(len(keys)), np.ones(len(keys), dtype=bool), np.zeros(len(names), dtype=bool)
+    keys, owner = table["key"].to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    names, shingles = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), dtype=np.uint64),
+                                return_inverse=True)
+    ends = np.cumsum(sizes)
+    # Inverted lists: the sets that hold each shingle.
+    holders = owner[np.argsort(shingles, kind="stable")]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(shingles, minlength=len(names)))])
+    group, waiting = np.arange(len(keys)), np.ones(len(keys), dtype=bool)
     while True:
         left = np.flatnonzero(waiting)
         counts = np.bincount(group[left], minlength=len(keys))
-        outside = left[group[left] != counts.argmax()] if len(left) else left
+        outside = left[group[left] != counts.argmax()]
         if len(outside) == 0:
             return pa.table({"a": keys, "b": keys[group]})
         one = outside[len(outside) // 2]
         waiting[one] = False
-        low, high = np.searchsorted(sizes, [-(-4 * sizes[one] // 5), 5 * sizes[one] // 4 + 1])
-        own = shingles[first[one]:first[one + 1]]
-        mark[own] = True
-        common = np.add.reduceat(mark[shingles[first[low]:first[high]]].astype(np.int32), first[low:high] - first[low])
-        mark[own] = False
-        linked = group[low:high][100 * common >= 80 * (sizes[low:high] + sizes[one] - common)]
-        groups = np.unique(linked)
+        found, _ = gather(holders, lists, shingles[ends[one] - sizes[one]:ends[one]])
+        common = np.bincount(found, minlength=len(keys))
+        groups = np.unique(group[100 * common >= 80 * (sizes + sizes[one] - common)])
         if len(groups) > 1:
             group[np.isin(group, groups)] = groups[0]
 
