@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from fleetdoc.llm.words import gather
+
 # Distinct words whose tokens a task keeps at hand.
 KEPT_WORDS = 2_000_000
 
@@ -36,6 +39,14 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+class Numbers(dict):
+    """Numbers keys from 0 on as they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Encoder:
     """Merges words by an index of pair occurrences."""
 
@@ -128,20 +139,29 @@ class Encoder:
                 taken = follow
         return np.array(out, dtype=np.int64)
 
+    def _words(self, chunks: list[str]):
+        """Words of each text; pairs with a mark for special tokens where a text has any."""
+        # Texts without white space are normalized together.
+        plain = [x for x in chunks if x.isprintable() and x]
+        joined = " ".join(plain)
+        if self._split.search(joined):
+            plain = []
+        normal = iter(self._normalizer.normalize_str(joined).split(" ") if plain else ())
+        for chunk in chunks:
+            if plain and chunk and chunk.isprintable():
+                yield self._pattern.findall(next(normal))
+            else:
+                yield tuple((w, piece in self._special) for piece in self._split.split(chunk) if piece
+                            for w in ((piece,) if piece in self._special
+                                      else self._pattern.findall(self._normalizer.normalize_str(piece))))
+
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of texts without spaces, joined, and where each text's start (and the end)."""
-        numbers: dict[str, int] = {}
-        parts: list[int] = []
-        sizes = []
-        for chunk in chunks:
-            held = len(parts)
-            for piece in self._split.split(chunk) if "<" in chunk or self._split.search(chunk) else (chunk,):
-                if piece in self._special:
-                    parts.append(-1 - self._special[piece])
-                elif piece:
-                    parts += [numbers.setdefault(w, len(numbers))
-                              for w in self._pattern.findall(self._normalizer.normalize_str(piece))]
-            sizes.append(len(parts) - held)
+        numbers, parts, sizes = Numbers(), [], []
+        for words in self._words(chunks):
+            parts += [-1 - self._special[w] if special else numbers[w] for w, special in words] if isinstance(
+                words, tuple) else map(numbers.__getitem__, words)
+            sizes.append(len(parts))
         tokens, first = self.merge([w.encode() for w in numbers]) if numbers else (np.zeros(0, np.int64), np.zeros(1, np.int64))
         # Special tokens are words of their own behind the others.
         special = sorted(self._special.values())
@@ -151,14 +171,7 @@ class Encoder:
         marked = word < 0
         word[marked] = len(numbers) + np.searchsorted(special, -1 - word[marked])
         flat, ends = gather(tokens, first, word)
-        return flat, ends[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
-
-
-def gather(values: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the given rows of a ragged array; also return where each starts."""
-    sizes = first[rows + 1] - first[rows]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.arange(ends[-1]) + np.repeat(first[rows] - ends[:-1], sizes)], ends
+        return flat, ends[np.array([0, *sizes])]
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -171,35 +184,32 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches):
-        encoder, known = Encoder(definition.value), {}
+        encoder, known = Encoder(definition.value), Numbers()
         values, first = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
         for batch in batches:
-            texts = [(x or "").replace("\n", " ") for x in batch.column(text).to_pylist()]
             if len(known) > KEPT_WORDS:
-                known, values, first = {}, values[:0], first[:1]
-            fresh: dict[str, None] = {}
-            for x in texts:
-                fresh.update(dict.fromkeys(w for w in x.split(" ") if w not in known))
+                known, values, first = Numbers(), values[:0], first[:1]
+            rows = []
+            for x in batch.column(text):
+                words = (x.as_py() or "").replace("\n", " ").split(" ")
+                rows.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+            fresh = list(islice(known, len(first) - 1, None))
             if fresh:
-                more, ends = encoder.encode(list(fresh))
-                known.update(zip(fresh, range(len(first) - 1, len(first) - 1 + len(fresh)), strict=True))
+                more, ends = encoder.encode(fresh)
                 first = np.concatenate([first, len(values) + ends[1:]])
                 values = np.concatenate([values, more.astype(np.int32)])
             at = 0
-            while at < len(texts):  # some millions of characters at a time
+            while at < len(rows):  # about a million words at a time
                 end, held = at, 0
-                while end < len(texts) and held < 4 << 20:
-                    held += len(texts[end])
+                while end < len(rows) and held < 1 << 20:
+                    held += len(rows[end])
                     end += 1
-                out, sizes = [], [0]
-                for x in texts[at:end]:
-                    words = x.split(" ")
-                    ids, _ = gather(values, first, np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-                    out.append(ids)
-                    sizes.append(len(ids))
-                tokens = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(out)))
+                tokens, ends = gather(values, first, np.concatenate(rows[at:end]))
+                ends = ends[np.cumsum([0, *map(len, rows[at:end])])]
                 part = batch.slice(at, end - at)
-                yield pa.RecordBatch.from_arrays([*part.columns, tokens], [*part.schema.names, "tokens"])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))],
+                    [*part.schema.names, "tokens"])
                 at = end
 
     return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
@@ -217,13 +227,13 @@ def decode_tokens(docs: DataFrame, vocabulary: str, tokens: str = "tokens") -> D
 
     def decode(batches):
         tokenizer = Tokenizer.from_str(definition.value)
-        names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+        names = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], dtype=object)
         join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
         for batch in batches:
             column = batch.column(tokens)
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if x.as_py() is None else join([names[i] for i in x.values.to_pylist()])
+                texts = [None if x.as_py() is None else join(names[x.values.to_numpy()].tolist())
                          for x in column.slice(at, 500)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  [*part.schema.names, "decoded"])
