@@ -36,31 +36,45 @@ def ingest_relation(raw: DataFrame, relation: str, out: str) -> DataFrame:
     """Load one export into ``<out>/<relation>`` and ``<out>/quarantine/<relation>``.
 
     Returns a one-row summary: relation, rows_read, rows_loaded,
-    rows_quarantined, duplicates_dropped, counted from the input and the
-    committed tables. A relation whose tables are already committed is not
-    written again, so a rerun gives the same tables and the same counts.
+    rows_quarantined, duplicates_dropped. Each export has a folder of its own,
+    named by its contents, in both places. A rerun of an export finds its
+    folders and gives the same counts; another export adds the rows that no
+    earlier one loaded.
     """
     spark = raw.sparkSession
     typed = conform(raw, relation)
     bad = _any_null(KEYS[relation])
-    loaded_dir = f"{out.rstrip('/')}/{relation}"
-    quarantine_dir = f"{out.rstrip('/')}/quarantine/{relation}"
+    rows_read, digest = typed.agg(
+        F.count("*"), F.sum(F.xxhash64(*typed.columns).cast("decimal(38,0)"))).first()
+    part = f"export={rows_read}_{int(digest or 0):x}".replace("-", "m")
+    loaded_dir = f"{out.rstrip('/')}/{relation}/{part}"
+    quarantine_dir = f"{out.rstrip('/')}/quarantine/{relation}/{part}"
     if tables.latest_version(spark, quarantine_dir) is None:
         tables.write_version(typed.filter(bad), quarantine_dir)
     if tables.latest_version(spark, loaded_dir) is None:
-        tables.write_version(typed.filter(~bad).distinct(), loaded_dir)
-    loaded = tables.read_latest(spark, loaded_dir)
-    quarantined = tables.read_latest(spark, quarantine_dir)
-    figures = ("rows_read", "rows_loaded", "rows_quarantined")
-    stacked = reduce(DataFrame.unionByName, [
-        df.agg(F.count("*").alias("n")).select(
-            *[(F.col("n") if f == name else F.lit(0)).cast("long").alias(f) for f in figures])
-        for name, df in (("rows_read", typed), ("rows_loaded", loaded),
-                         ("rows_quarantined", quarantined))])
-    return (stacked.agg(*[F.sum(f).alias(f) for f in figures])
-            .select(F.lit(relation).alias("relation"), *figures,
-                    (F.col("rows_read") - F.col("rows_loaded") - F.col("rows_quarantined"))
-                    .alias("duplicates_dropped")))
+        good = typed.filter(~bad).distinct()
+        earlier = ingested(spark, relation, out)
+        if earlier is not None:
+            good = good.subtract(earlier.select(*good.columns))
+        tables.write_version(good, loaded_dir)
+    loaded = tables.read_latest(spark, loaded_dir).agg(F.count("*").alias("rows_loaded"))
+    quarantined = tables.read_latest(spark, quarantine_dir).agg(F.count("*").alias("rows_quarantined"))
+    return loaded.join(quarantined).select(
+        F.lit(relation).alias("relation"), F.lit(rows_read).cast("long").alias("rows_read"),
+        "rows_loaded", "rows_quarantined",
+        (F.lit(rows_read) - F.col("rows_loaded") - F.col("rows_quarantined")).cast("long")
+        .alias("duplicates_dropped"))
+
+
+def ingested(spark: SparkSession, relation: str, out: str) -> DataFrame | None:
+    """All rows of ``relation`` loaded under ``out``; None before the first load."""
+    folder = f"{out.rstrip('/')}/{relation}"
+    fs, path = tables.hadoop_fs(spark, folder)
+    if not fs.exists(path):
+        return None
+    versions = [tables.latest_version(spark, st.getPath().toString()) for st in fs.listStatus(path)]
+    loaded = [v for v in versions if v is not None]
+    return spark.read.parquet(*loaded) if loaded else None
 
 
 def concurrently(fn: Callable[[str, DataFrame], DataFrame],
@@ -134,8 +148,9 @@ def stored_day_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     fs, jpath = tables.hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return {}
-    batch_dirs = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
-                        if st.isDirectory() and st.getPath().getName().startswith("b="))
+    batch_dirs = sorted((st.getPath().getName() for st in fs.listStatus(jpath)
+                         if st.isDirectory() and st.getPath().getName().startswith("b=")),
+                        key=lambda name: int(name[2:]))
     current: dict[str, str] = {}
     for name in batch_dirs:
         version = tables.latest_version(spark, f"{folder.rstrip('/')}/{name}")
@@ -168,9 +183,10 @@ def upsert_captures(spark: SparkSession, name: str, rows: DataFrame, store: str,
 
     Batch i reads back only the capture days it touches, merges them with
     its rows and writes them as a version inside ``b=<i>``, partitioned by
-    capture day; days it does not touch keep their earlier copy. On restart,
-    committed batches are skipped, so no row is merged twice. The result
-    does not depend on the number of batches.
+    capture day; days it does not touch keep their earlier copy. Batches are
+    numbered after those already stored. Merging rows again changes nothing,
+    so a restarted call simply merges all of its rows. The result does not
+    depend on the number of batches.
     """
     key = CAPTURE_KEYS[name]
     rows = rows.filter(~_any_null(key))
@@ -185,10 +201,12 @@ def upsert_captures(spark: SparkSession, name: str, rows: DataFrame, store: str,
     for r in rows.select(number.alias("b"), F.to_date("captured_at").alias("d")) \
             .distinct().collect():
         touched.setdefault(r.b, []).append(r.d)
-    for i in range(len(bounds) - 1):
-        batch_dir = f"{folder}/b={i:05d}"
-        if tables.latest_version(spark, batch_dir) is not None or i not in touched:
-            continue
+    fs, path = tables.hadoop_fs(spark, folder)
+    stored_batches = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+                      if st.getPath().getName().startswith("b=")] if fs.exists(path) else []
+    first = max(stored_batches, default=-1) + 1
+    for i in sorted(touched):
+        batch_dir = f"{folder}/b={first + i:05d}"
         stored = read_stored(spark, folder, schema, touched[i])
         merged = merge_latest(stored, rows.filter(number == i), key) \
             .withColumn(CAPTURE_DAY, F.to_date("captured_at"))

@@ -39,6 +39,9 @@ def _distinct_key(col: Column, dtype: T.DataType) -> Column:
         col = F.when(col == 0, F.lit(0).cast(dtype)).otherwise(col)
     if isinstance(dtype, T.BinaryType):
         return F.hex(col)
+    if isinstance(dtype, (T.ArrayType, T.StructType)):
+        # Quoted, so that elements stay apart and a null differs from its name.
+        return F.when(col.isNotNull(), F.to_json(F.struct(col), {"ignoreNullFields": "false"}))
     return col.cast("string")
 
 
@@ -216,17 +219,13 @@ def table_compact(spark: SparkSession, src: str, dst: str,
                   target_mb: float = DEFAULT_TARGET_MB) -> DataFrame:
     """Rewrite the table into ceil(bytes / target) files, keeping every row.
 
-    Files are merged by narrowing the read partitions (no shuffle) when
-    there are enough of them; otherwise rows are spread evenly. Returns one
-    row: files_before, files_after, row_count.
+    Rows are spread evenly, as read splits may be empty. Returns one row: files_before, files_after, row_count.
     """
     df = spark.read.parquet(src)
     check_destination(df, dst, (src,))
     files_before, total = _source_bytes(spark, src)
     n = files_for(total, target_mb)
-    parts = df.rdd.getNumPartitions()
-    shaped = df.coalesce(n) if parts >= n else df.repartition(n)
-    shaped.write.mode("errorifexists").parquet(dst)
+    df.repartition(n).write.mode("errorifexists").parquet(dst)
     out = spark.read.parquet(dst)
     return (out.select(F.col("_metadata.file_path").alias("p"))
             .agg(F.count_distinct("p").alias("files_after"), F.count("*").alias("row_count"))

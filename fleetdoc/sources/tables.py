@@ -40,6 +40,11 @@ def check_destination(df: DataFrame, dst: str, roots: tuple[str, ...] = ()) -> N
     """
     target = _norm(dst)
     folders = {posixpath.dirname(_norm(f)) for f in df.inputFiles()}
+    # A partitioned table starts above the folders of its partition columns.
+    columns = set(df.columns)
+    while nested := {f for f in folders if posixpath.basename(f).partition("=")[::2] != (posixpath.basename(f), "")
+                     and posixpath.basename(f).partition("=")[0] in columns}:
+        folders = (folders - nested) | {posixpath.dirname(f) for f in nested}
     folders |= {_norm(r) for r in roots}
     for src in folders:
         if target == src or src.startswith(target + "/") or target.startswith(src + "/"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetdoc.sources.schemas import SCHEMAS
 
@@ -25,7 +26,9 @@ def conform(df: DataFrame, relation: str) -> DataFrame:
     if missing:
         raise MissingColumnsError(f"{relation}: missing columns {missing}")
     declared = {f.name for f in schema.fields}
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    typed = [(F.from_json(f.name, f.dataType) if isinstance(f.dataType, T.ArrayType)
+              and isinstance(df.schema[f.name].dataType, T.StringType)
+              else F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in schema.fields]
     extra = [F.col(c) for c in df.columns if c not in declared]
     return df.select(*typed, *extra)
 
@@ -36,7 +39,8 @@ def telemetry_scan(spark: SparkSession, path: str, relation: str,
 
     Parquet is read as stored; CSV (with a header row) and JSON are read with
     every column as text and then cast, so a value that does not fit its
-    declared type becomes NULL rather than failing the scan.
+    declared type becomes NULL rather than failing the scan. Lists in CSV are
+    JSON arrays.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":

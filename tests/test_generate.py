@@ -5,7 +5,7 @@ import hashlib
 import os
 
 from brute import table
-from conftest import data_root
+from data_folder import data_root
 from fleetdoc.operators import generate
 from fleetdoc.plans.registry import JOBS
 

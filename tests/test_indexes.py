@@ -6,7 +6,7 @@ import re
 import pytest
 
 from brute import group, table
-from conftest import data_root
+from data_folder import data_root
 from fleetdoc.plans.registry import JOBS
 
 FOLDERS = ["sf0.01", "odd"]

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from brute import distinct, group, table
-from conftest import data_root
+from data_folder import data_root
 from fleetdoc.operators import ingest
 from fleetdoc.sources import tables
 from fleetdoc.sources.schemas import KEYS
@@ -86,3 +86,21 @@ def test_upsert_rewrites_only_touched_days(spark, tmp_dir):
     assert written == ["capture_day=2026-11-01"]
     current = ingest.stored_day_paths(spark, folder)
     assert set(current) == {"capture_day=2026-11-01", "capture_day=2026-11-02"}
+
+
+def test_further_exports_are_merged(spark, tmp_dir):
+    # Made-up wait counters: a second export with one known and one new capture.
+    t = [dt.datetime(2026, 11, d, 6) for d in (1, 2, 3)]
+    cols = ("instance_id long, captured_at timestamp_ntz, sqlserver_start_time timestamp_ntz, "
+            "wait_type string, waiting_tasks_count long, wait_time_ms long, "
+            "max_wait_time_ms long, signal_wait_time_ms long, exported_at timestamp_ntz")
+    row = [(1, x, t[0], "WRITELOG", 1, 10, 1, 0, x) for x in t]
+    first, second = spark.createDataFrame(row[:2], cols), spark.createDataFrame(row[1:], cols)
+    for _ in range(2):
+        for export, loaded in ((first, 2), (second, 1)):
+            got = ingest.telemetry_ingest({"wait_stats": export}, os.path.join(tmp_dir, "in")).first()
+            assert tuple(got) == ("wait_stats", 2, loaded, 0, 2 - loaded)
+            ingest.upsert_captures(spark, "wait_stats", export, os.path.join(tmp_dir, "up"))
+        assert ingest.ingested(spark, "wait_stats", os.path.join(tmp_dir, "in")).count() == 3
+        stored = ingest.read_stored(spark, os.path.join(tmp_dir, "up", "wait_stats"), first.schema)
+        assert sorted(r.captured_at for r in stored.collect()) == t

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import group, series_deltas, table, tdiv
-from conftest import data_root
+from data_folder import data_root
+from fleetdoc.sources.schemas import SCHEMAS
 from fleetdoc.functions.waits import BENIGN_WAITS
 from fleetdoc.operators import models, waits
 from fleetdoc.plans.registry import JOBS
@@ -184,13 +185,13 @@ def test_fleet_health_summary(spark, folder):
             assert r.restarts == len({x["sqlserver_start_time"] for x in starts[k]}) - 1
 
 
-def test_ewma_window_matches_recursion_on_a_long_series(spark):
-    # Made-up counters: 40 hourly captures of one wait type with varying increments.
+def test_slow_baseline_matches_the_recursion_over_300_days(spark):
+    # Made-up counters: 300 daily captures of one wait type with varying increments.
     base = dt.datetime(2026, 11, 1)
-    total, rows, incs = 0, [], [(i * 37) % 11 * 100 + 50 for i in range(40)]
+    total, rows, incs = 0, [], [(i * 37) % 11 * 100 + 50 for i in range(300)]
     for c, inc in enumerate(incs):
         total += inc
-        at = base + dt.timedelta(hours=c)
+        at = base + dt.timedelta(days=c)
         rows.append((1, at, base, "WRITELOG", c, total, 5, 0, at))
     ws = spark.createDataFrame(rows, "instance_id long, captured_at timestamp_ntz, "
                                "sqlserver_start_time timestamp_ntz, wait_type string, "
@@ -200,14 +201,23 @@ def test_ewma_window_matches_recursion_on_a_long_series(spark):
     from fleetdoc.operators import waits
     b, want = None, []
     for r in incs[1:]:
-        b = r if b is None else 0.5 * r + 0.5 * b
+        b = r / 24 if b is None else 0.01 * r / 24 + 0.99 * b
         want.append(b)
-    full = [r.baseline for r in waits.ewma_wait_baseline(ws, 0.5, 100)
-            .orderBy("interval_end").collect()]
-    short = [r.baseline for r in waits.ewma_wait_baseline(ws, 0.5, 12)
-             .orderBy("interval_end").collect()]
-    assert full == pytest.approx(want, rel=1e-12)
-    assert short == pytest.approx(want, abs=max(incs) * 0.5 ** 12)
+    got = [r.baseline for r in waits.ewma_wait_baseline(ws, 0.01).orderBy("interval_end").collect()]
+    assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_one_spike_in_a_steady_statement_is_found(spark):
+    # Made-up counters: equal cost per execution but for one interval.
+    base = dt.datetime(2026, 11, 1)
+    total, rows = 0, []
+    for c in range(12):
+        total += 1_000_000 if c == 7 else 100
+        at = base + dt.timedelta(hours=6 * c)
+        rows.append((1, at, "0x1", "0x2", 0, -1, base, at, c + 1, total, total, 0, 0, at))
+    from fleetdoc.operators.models import statement_cpu_outliers
+    found = statement_cpu_outliers(spark.createDataFrame(rows, SCHEMAS["query_stats"])).collect()
+    assert [r.interval_end for r in found] == [base + dt.timedelta(hours=42)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

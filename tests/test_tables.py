@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from fleetdoc.operators import layout
 from fleetdoc.session import run_stamp
 from fleetdoc.sources import tables
