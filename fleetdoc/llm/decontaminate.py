@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetdoc.llm.words import ALPHANUMERIC, WordTable, pieces, utf8
 
@@ -108,43 +109,53 @@ def _indexes(items: DataFrame, item_id: str, text: str, window: int) -> Iterator
     yield build_index(block, window)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  item_id: str = "item_id", item_text: str = "text",
-                  window: int = WINDOW) -> DataFrame:
-    """Passages of ``items`` in each document.
+def _marked(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str, window: int) -> DataFrame:
+    """``docs`` with the ``n_words``, ``spans`` and ``items`` of each text as last columns.
 
-    Returns one row per document: its id, ``n_words``, ``spans`` (byte ranges
-    of the UTF-8 text with their number of words) and ``items`` (ids as text,
-    sorted). Items beyond one index are searched block by block, and each
+    Items beyond one index are searched block by block on the same text, and each
     further block merges its finds into the rows.
     """
-    context = docs.sparkSession.sparkContext
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"),
-                        F.lit(0).cast("long").alias("n_words"),
-                        F.lit(None).cast(SPANS).alias("spans"),
-                        F.lit(None).cast("array<string>").alias("items"))
+    context, width = docs.sparkSession.sparkContext, len(docs.columns)
+    # Columns go by number, as the input may have any names.
+    names = [f"c{i}" for i in range(width)]
+    at = names[docs.columns.index(text)]
+    found = docs.toDF(*names).withColumns({
+        "n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast(SPANS), "items": F.lit(None).cast("array<string>")})
+    schema = T.StructType([*found.schema.fields[:width],
+                           *T.StructType.fromDDL(f"n_words bigint, spans {SPANS}, items array<string>")])
     for index in _indexes(items, item_id, item_text, window):
         shared = context.broadcast(index)
 
         def scan(batches, shared=shared):
-            for rows, data, bounds in pieces(batches, "text"):
+            for rows, data, bounds in pieces(batches, at):
                 table = WordTable(data, bounds, ALPHANUMERIC)
-                hit, names = _hits(table, shared.value)
+                hit, holders = _hits(table, shared.value)
                 for row, spans in enumerate(rows.column("spans").to_pylist()):
                     for span in spans or ():
                         first = np.searchsorted(table.starts, span["start"] + bounds[row])
                         hit[first:first + span["words"]] = True
-                    names[row].update(rows.column("items")[row].as_py() or ())
+                    holders[row].update(rows.column("items")[row].as_py() or ())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), rows.column("text"), pa.array(table.counts, pa.int64()),
+                    [*rows.columns[:width], pa.array(table.counts, pa.int64()),
                      pa.array(_spans(table, hit, bounds), _ARROW_SPANS),
-                     pa.array([sorted(x) for x in names], pa.list_(pa.string()))],
-                    names=["id", "text", "n_words", "spans", "items"])
+                     pa.array([sorted(x) for x in holders], pa.list_(pa.string()))],
+                    names=[*names, "n_words", "spans", "items"])
+
+        found = found.mapInArrow(scan, schema)
+    return found
+
+
+def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  item_id: str = "item_id", item_text: str = "text",
+                  window: int = WINDOW) -> DataFrame:
+    """Passages of ``items`` in each document.
 
-        found = found.mapInArrow(
-            scan, f"id {id_type}, text string, n_words bigint, spans {SPANS}, items array<string>")
-    return found.select(F.col("id").alias(doc_id), F.col("text").alias("text"), "n_words", "spans", "items")
+    Returns one row per document: its id, ``n_words``, ``spans`` (byte ranges
+    of the UTF-8 text with their number of words) and ``items`` (ids as text,
+    sorted).
+    """
+    pairs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    return _marked(pairs, items, "text", item_id, item_text, window).toDF(doc_id, "text", "n_words", "spans", "items")
 
 
 def cut(text: str | None, spans: list[dict[str, int]]) -> str | None:
@@ -161,21 +172,14 @@ def cut(text: str | None, spans: list[dict[str, int]]) -> str | None:
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                     item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; all columns and rows stay."""
-    context = docs.sparkSession.sparkContext
-    for index in _indexes(items, item_id, item_text, window):
-        shared = context.broadcast(index)
+    marked, columns = _marked(docs, items, text, item_id, item_text, window), docs.columns
+    at = columns.index(text)
 
-        def clean(batches, shared=shared):
-            for rows, data, bounds in pieces(batches, text):
-                table = WordTable(data, bounds, ALPHANUMERIC)
-                hit, _ = _hits(table, shared.value)
-                if hit.any():
-                    texts = [cut(a, b) for a, b in zip(rows.column(text).to_pylist(),
-                                                       _spans(table, hit, bounds), strict=True)]
-                    at = rows.schema.get_field_index(text)
-                    rows = rows.set_column(at, rows.schema.field(at),
-                                           pa.array(texts, rows.schema.field(at).type))
-                yield rows
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    def clean(batches):
+        for rows in batches:
+            texts = [cut(a, b) for a, b in zip(rows.column(at).to_pylist(), rows.column("spans").to_pylist(), strict=True)]
+            kept = list(rows.columns[:len(columns)])
+            kept[at] = pa.array(texts, rows.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(kept, names=columns)
+
+    return marked.mapInArrow(clean, docs.schema)
