@@ -9,7 +9,9 @@ brought together. Each window of ``length`` bytes picks an anchor, the short
 string in it with the lowest hash, as equal windows do. Neighbouring windows with
 one anchor form a stretch. Equal stretches are settled by their order alone. The
 distinct stretches of an anchor go to one task, whose suffix array puts equal
-windows next to each other.
+windows next to each other. A passage of many documents borders on other text in
+each, so its anchors have more distinct stretches than an array may cover; those
+are split into their windows, and of equal windows only the earliest stays.
 
 Ids in no order to each other (repeated or null ones, nulls last) follow the
 rows' positions in the input, which must be a stored table.
@@ -76,14 +78,18 @@ def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[again], found[~again]
 
 
-_FOUND = "row bigint, start int, count int, anchor bigint"
+_FOUND = "row bigint, start int, count int, anchor bigint, often boolean"
 
 
-def _rows(found: np.ndarray, anchors: bool) -> pa.RecordBatch:
-    """Stretches as rows; ``anchor`` is null for those known to repeat."""
+def _rows(found: np.ndarray, anchors: bool, often: np.ndarray | None = None) -> pa.RecordBatch:
+    """Stretches as rows; ``anchor`` is null for those known to repeat.
+
+    ``often`` marks stretches whose anchor has too much text for one suffix array.
+    """
+    often = np.zeros(len(found), dtype=bool) if often is None else often
     anchor = pa.array(found["anchor"].view(np.int64) if anchors else [None] * len(found), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(found["row"]), pa.array(found["start"]), pa.array(found["count"]), anchor],
-                                      ["row", "start", "count", "anchor"])
+    return pa.RecordBatch.from_arrays([pa.array(found["row"]), pa.array(found["start"]), pa.array(found["count"]), anchor,
+                                       pa.array(often)], ["row", "start", "count", "anchor", "often"])
 
 
 def _compare(docs: DataFrame, length: int) -> DataFrame:
@@ -123,7 +129,10 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
         again, first = _settle(found)
         mixed = np.zeros(len(first) + 1, dtype=bool)
         mixed[1:-1] = first["anchor"][1:] == first["anchor"][:-1]
-        return pa.Table.from_batches([_rows(again, False), _rows(first[mixed[1:] | mixed[:-1]], True)])
+        group = np.cumsum(~mixed[:-1]) - 1
+        often = np.bincount(group, first["count"] + length - 1.0)[group] > ARRAY_BYTES if len(first) else mixed[1:]
+        several = mixed[1:] | mixed[:-1]
+        return pa.Table.from_batches([_rows(again, False), _rows(first[several], True, often[several])])
 
     packed = docs.mapInArrow(emit, "bucket int, " + ", ".join(f"{name} binary" for name, _ in _FIELDS))
     return packed.groupBy("bucket", F.when(F.col("bucket") < 0, F.xxhash64("row") % buckets)).applyInArrow(meet, _FOUND)
@@ -165,7 +174,7 @@ def _search(table: pa.Table, length: int) -> pa.Table:
     groups = np.flatnonzero(np.diff(anchor, prepend=anchor[0] - 1 if anchor[0] > 0 else anchor[0] + 1))
     out, at = [], 0
     while at < len(texts):
-        # As many whole anchors as fit, one at least.
+        # As many whole anchors as fit; each one does.
         limit = np.searchsorted(ends, (ends[at - 1] if at else 0) + ARRAY_BYTES, "right")
         later = groups[groups > at]
         fitting = later[later <= limit]
@@ -200,6 +209,43 @@ def _cut(data: np.ndarray, spans: list[tuple[int, int]]) -> tuple[bytes, list[di
     return b"".join(kept), [{"start": a, "end": b} for a, b in merged]
 
 
+def _wanted(rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, place in the piece, start, number of windows and anchor of the stretches listed in ``wanted``."""
+    wanted = rows.column("wanted")
+    sizes = wanted.value_lengths().to_numpy()
+    start, count, anchor = (x.to_numpy() for x in wanted.flatten().flatten())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, bounds[owner] + start, start, count, anchor
+
+
+def _with_wanted(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Texts that hold some of the given stretches, with a list of them."""
+    wanted = found.groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("wanted"))
+    return docs.join(wanted, "row").select("doc", "row", "text", "wanted")
+
+
+def _repeated_windows(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """Windows of the given stretches that repeat an earlier one."""
+
+    def split(batches):
+        for rows, data, bounds in pieces(batches, "text"):
+            owner, begin, start, count, anchor = _wanted(rows, bounds)
+            stretch = np.repeat(np.arange(len(count)), count)
+            place = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
+            at, owner = begin[stretch] + place, pa.array(owner[stretch])
+            content = slice_hashes(byte_hashes(data), at, at + length).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[stretch]), pa.array(content), rows.column("doc").take(owner), rows.column("row").take(owner),
+                 pa.array((start[stretch] + place).astype(np.int32))], ["anchor", "content", "doc", "row", "start"])
+
+    windows = stored(_with_wanted(docs, found).mapInArrow(
+        split, "anchor bigint, content bigint, doc bigint, row bigint, start int"), "windows")
+    earliest = windows.groupBy("anchor", "content").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
+    # Places are unique, so a window that very many documents share weighs on no task.
+    return windows.join(earliest.select("first.row", "first.start"), ["row", "start"], "left_anti").select(
+        "row", "start", F.lit(1).alias("count"))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with ``removed`` (byte ranges that occur earlier) and ``kept`` (the other bytes).
 
@@ -213,16 +259,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     plain = numbered.select(F.coalesce(F.col(ids).cast("long"), F.lit(_NO_ID)).alias("doc"), "row",
                             F.col(texts).alias("text"))
     found = stored(_compare(plain, length), "stretches")
-    open_ones = found.where("anchor IS NOT NULL")
-    wanted = open_ones.groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("wanted"))
+    open_ones = found.where("anchor IS NOT NULL AND NOT often")
 
     def fetch(batches):
         for rows, data, bounds in pieces(batches, "text"):
-            wanted = rows.column("wanted")
-            sizes = wanted.value_lengths().to_numpy()
-            start, count, anchor = (x.to_numpy() for x in wanted.flatten().flatten())
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            begin = bounds[owner] + start
+            owner, begin, start, count, anchor = _wanted(rows, bounds)
             cuts = [data[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor), rows.column("doc").take(pa.array(owner)), rows.column("row").take(pa.array(owner)),
@@ -231,11 +272,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     size = open_ones.agg(F.sum(F.col("count") + length)).first()[0] or 0
     tasks = size // TASK_BYTES + 1
-    repeated = plain.join(wanted, "row").select("doc", "row", "text", "wanted").mapInArrow(
+    repeated = _with_wanted(plain, open_ones).mapInArrow(
         fetch, "anchor bigint, doc bigint, row bigint, start int, count int, text binary").groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(
         lambda table: _search(table, length), "row bigint, start int, count int")
-    spans = found.where("anchor IS NULL").drop("anchor").union(repeated).groupBy("row").agg(
+    often = found.where("often")
+    if not often.isEmpty():
+        repeated = repeated.union(_repeated_windows(plain, often, length))
+    spans = found.where("anchor IS NULL").select("row", "start", "count").union(repeated).groupBy("row").agg(
         F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def remove(batches):
