@@ -56,6 +56,21 @@ def test_forecast_recovers_a_linear_trend(spark):
     assert r.forecast_wait_ms == pytest.approx(1000 + 50 * 14)
 
 
+def test_forecast_learns_from_sparse_old_points(spark):
+    # Made-up points: 12 captures ten days apart; the rate grows by 20 ms a day and swings by 150.
+    start, errors, naive = dt.datetime(2026, 8, 1), [], []
+    rows = [(k, "WRITELOG", start + dt.timedelta(days=10 * i), 10.0 * i,
+             2000.0 + 200 * i + (150 if (i + k) % 2 else -150)) for k in range(2) for i in range(12)]
+    points = spark.createDataFrame(rows, "instance_id long, wait_type string, "
+                                         "interval_end timestamp_ntz, x double, y double")
+    for r in models.forecast_from_points(points).collect():
+        assert r.history_points == 12
+        truth = 2000 + 20 * 111
+        errors.append(abs(r.forecast_wait_ms - truth))
+        naive.append(abs(rows[12 * r.instance_id + 11][4] - truth))
+    assert max(errors) < min(naive)
+
+
 def test_forecast_on_held_out_last_interval(spark):
     d = os.path.join(data_root(), "sf0.01")
     points = models.wait_rate_points(spark.read.parquet(os.path.join(d, "wait_stats.parquet")))
