@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.llm import decontaminate, grading, language_model, licenses, repeats, shards, shingle_join, tokenizer, vectors, warc
+from fleetdoc.llm import decontaminate, grading, language_model, licenses, passages, repeats, search, shards, shingle_join, tokenizer, vectors, warc
 from fleetdoc.session import scratch_path
 
 
@@ -95,3 +95,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that occur earlier."""
+    cut = passages.remove_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_words", gone.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -17,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def plan_bytes(df: DataFrame) -> int:
+    """Bytes of the stored tables that ``df`` reads, as the optimizer sees them."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -114,11 +114,11 @@ class WordTable:
 
     ``starts``/``ends``: byte range of each word; ``first``: index of each
     text's first word, and the number of words at the end; ``hashes``: one per
-    word; ``data``: the joined bytes, lower-cased.
+    word; ``data``: the joined bytes, lower-cased unless ``fold`` is false.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, kind: np.ndarray):
-        self.data = _LOWER[data]
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, kind: np.ndarray, fold: bool = True):
+        self.data = _LOWER[data] if fold else data
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = kind[self.data]
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
