@@ -64,17 +64,20 @@ def _unpacked(table: pa.Table, fields: list[tuple[str, str]]) -> np.ndarray:
     return out
 
 
-def _places(found: np.ndarray) -> pa.Table:
-    """Places listed by row."""
-    found = found[np.argsort(found["row"], kind="stable")]
-    cuts = np.flatnonzero(np.diff(found["row"])) + 1
-    firsts = np.concatenate([[0], cuts]) if len(found) else cuts
-    offsets = pa.array(np.append(firsts, len(found)), pa.int32())
-    return pa.table({"row": found["row"][firsts], "places": pa.ListArray.from_arrays(offsets, pa.array(found["place"]))})
+_RUNS = "row bigint, start int, count int"
+
+
+def _runs(found: np.ndarray) -> pa.Table:
+    """Runs of places that follow each other."""
+    found = found[np.lexsort((found["place"], found["row"]))]
+    new = (np.diff(found["row"], prepend=-1) != 0) | (np.diff(found["place"], prepend=-2) != 1)
+    begins = np.flatnonzero(new)
+    return pa.table({"row": found["row"][begins], "start": found["place"][begins],
+                     "count": np.diff(np.append(begins, len(found))).astype(np.int32)})
 
 
 def _by_row(found: DataFrame) -> DataFrame:
-    return found.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return found.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
 
 def _aside(rows: np.ndarray, buckets: int) -> np.ndarray:
@@ -109,32 +112,45 @@ def recurring_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             found = found[np.argsort(found["hash"], kind="stable")]
             again = np.concatenate([[False], found["hash"][1:] == found["hash"][:-1], [False]])
             found = found[again[1:] | again[:-1]]
-        return _places(found)
+        return _runs(found)
 
     packed = docs.select("row", "text").mapInArrow(emit, _fields(_ANCHORS))
-    return _by_row(packed.groupBy("bucket").applyInArrow(meet, "row bigint, places array<int>"))
+    return _by_row(packed.groupBy("bucket").applyInArrow(meet, _RUNS))
+
 
+def _covered(runs: pa.ListArray, table: WordTable, more: int) -> np.ndarray:
+    """Which words of the texts lie in a run, or up to ``more`` words after it."""
+    sizes = runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    start, count = (x.to_numpy() for x in runs.flatten().flatten())
+    begins = np.repeat(table.first[:-1], sizes) + start
+    edges = np.bincount(begins, minlength=len(table.hashes) + 1) - np.bincount(begins + count + more, minlength=len(table.hashes) + 1)
+    return np.cumsum(edges[:-1]) > 0
 
-def _marks(places: pa.ListArray, table: WordTable) -> np.ndarray:
-    """How often each word of the texts is listed."""
-    sizes = places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return np.bincount(table.first[owner] + places.flatten().to_numpy(), minlength=len(table.hashes))
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours."""
+    span = 1
+    while span * 2 <= width:
+        values, span = np.minimum(values[:-span], values[span:]), span * 2
+    return np.minimum(values[:len(values) - width + span], values[width - span:])
 
 
 def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """First words of the windows of each row that also start earlier.
 
-    ``docs`` has ``places``: the recurring anchors of each text.
+    ``docs`` has ``runs``: the recurring anchors of each text. Windows meet by the run of
+    words in them with the lowest hash, which neighbours mostly share, so that finds stay together.
     """
+    size = window - PERIOD + 1
 
     def emit(batches):
         for rows, data, bounds in pieces(batches, "text", PIECE_BYTES):
             table = WordTable(data, bounds, SPACED, fold=False)
             at, hashes = table.windows(window)
-            before = np.concatenate([[0], np.cumsum(_marks(rows.column("places"), table))])
+            before = np.concatenate([[0], np.cumsum(_covered(rows.column("runs"), table, 0))])
             use = before[at + PERIOD] > before[at]
             at, hashes = at[use], hashes[use]
+            meeting = _lowest(table.window_hashes(size), PERIOD)[at] if len(at) else hashes
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(table.hashes))])
             owner = table.owner()[at]
             doc, row = rows.column("doc").to_numpy(), rows.column("row").to_numpy()
@@ -144,14 +160,14 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             again = _later(found)
             later, first = found[again], found[~again]
             yield _packed(later, _aside(later["row"], buckets))
-            yield _packed(first, (first["hash"] % np.uint64(buckets)).astype(np.int64))
+            yield _packed(first, (mix(meeting[~again]) % np.uint64(buckets)).astype(np.int64))
 
     def meet(table):
         found = _unpacked(table, _WINDOWS)
-        return _places(found if table["bucket"][0].as_py() < 0 else found[_later(found)])
+        return _runs(found if table["bucket"][0].as_py() < 0 else found[_later(found)])
 
     packed = docs.mapInArrow(emit, _fields(_WINDOWS))
-    return _by_row(packed.groupBy("bucket").applyInArrow(meet, "row bigint, places array<int>"))
+    return _by_row(packed.groupBy("bucket").applyInArrow(meet, _RUNS))
 
 
 def _later(found: np.ndarray) -> np.ndarray:
@@ -203,20 +219,18 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     anchors = stored(recurring_anchors(numbered.select("row", F.col(texts).alias("text")), window, buckets), "anchors")
     # Both joins take the texts from one shuffle.
     around = numbered.join(anchors, "row").select(
-        F.coalesce(F.col(ids).cast("long"), F.lit(_NO_ID)).alias("doc"), "row", F.col(texts).alias("text"), "places")
+        F.coalesce(F.col(ids).cast("long"), F.lit(_NO_ID)).alias("doc"), "row", F.col(texts).alias("text"), "runs")
     repeated = repeated_windows(around, window, buckets)
 
     def remove(batches):
         for rows, data, bounds in pieces(batches, texts):
             table = WordTable(data, bounds, SPACED, fold=False)
-            begun = np.concatenate([[0], np.cumsum(_marks(rows.column("places"), table))])
-            at = np.arange(len(table.hashes))
-            gone = begun[at + 1] > begun[np.maximum(at + 1 - window, 0)]
+            gone = _covered(rows.column("runs"), table, window - 1)
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(x) for x in names), pa.array(table.counts, pa.int64()), _ranges(table, gone),
                  _joined(table, ~gone)], [*names, "n_words", "removed", "kept"])
 
     schema = T.StructType([*numbered.drop("row").schema, *T.StructType.fromDDL(
         "n_words bigint, removed array<struct<start:bigint,end:bigint>>, kept string")])
-    return numbered.join(repeated, "row", "left").select(*names, "places").mapInArrow(remove, schema).toDF(
+    return numbered.join(repeated, "row", "left").select(*names, "runs").mapInArrow(remove, schema).toDF(
         *docs.columns, "n_words", "removed", "kept")
