@@ -26,6 +26,17 @@ def name_part(multipart: Column, from_end: int) -> Column:
     return F.replace(value, F.lit("]]"), F.lit("]"))
 
 
+# An item of a comma list: commas inside brackets do not end it.
+_ITEM = r"(?:\[[^\]]*+(?:\]\][^\]]*+)*+\]|[^,\[]++|\[)++"
+
+
+def quoted_columns(column_list: Column) -> Column:
+    """``[a], [b,c]`` to ``array('[a]', '[b,c]')``: each name once, trimmed, with its brackets, in
+    ascending order; NULL gives an empty array."""
+    items = F.regexp_extract_all(F.coalesce(column_list, F.lit("")), F.lit(_ITEM), 0)
+    return F.array_sort(F.array_distinct(F.filter(F.transform(items, lambda s: F.trim(s)), lambda s: s != "")))
+
+
 def split_column_list(column_list: Column) -> Column:
     """``[a], [b]`` to ``array('a', 'b')``: split on commas, trimmed,
     brackets removed; NULL gives an empty array."""

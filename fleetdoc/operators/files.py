@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetdoc.operators.databases import DB_KEY, latest_names
@@ -91,6 +91,24 @@ def fleet_latency_quantiles(file_io_stats: DataFrame, master_files: DataFrame,
                       for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))]))
 
 
+def folder_latency(file_io_stats: DataFrame, master_files: DataFrame) -> DataFrame:
+    """Reads, writes and mean latencies over the whole span by the folder that holds the files.
+
+    A folder is the path up to its last slash of either kind, empty without one;
+    folders inside it count for themselves. Files that the catalog does not list are
+    left out. Intervals are summed per file before the catalog is joined.
+    """
+    totals = ("reads", "writes", "read_stall_ms", "write_stall_ms")
+    per_file = file_io_deltas(file_io_stats).groupBy(*FILE_KEY).agg(*[F.sum(c).alias(c) for c in totals])
+    folders = master_files.select(*FILE_KEY, F.regexp_extract("physical_name", r"(?s)^(.*[/\\])?", 0).alias("folder"))
+    summed = per_file.join(folders, list(FILE_KEY)).groupBy("instance_id", "folder").agg(
+        F.count("*").alias("files"), *[F.sum(c).alias(c) for c in totals]).select(
+        "*", safe_div(F.col("read_stall_ms"), F.col("reads")).alias("read_latency_ms"),
+        safe_div(F.col("write_stall_ms"), F.col("writes")).alias("write_latency_ms"))
+    slowest = Window.partitionBy("instance_id").orderBy(F.desc_nulls_last("write_latency_ms"), "folder")
+    return summed.withColumn("write_rank", F.row_number().over(slowest))
+
+
 def database_size_rollup(master_files: DataFrame, server_databases: DataFrame) -> DataFrame:
     """Allocated MB, split into data (ROWS) and log files, at database,
     instance and fleet level. Pages are summed exactly and converted once."""

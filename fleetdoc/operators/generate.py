@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdoc.functions.hashing import seeded_guid, seeded_hash
 from fleetdoc.session import checkpoint_root
+from fleetdoc.sources.tables import table_load
 
 # The 26 words of the spelling alphabet, lower case, as used for drill names.
 SPELLING_ALPHABET = (
@@ -28,15 +29,48 @@ def synthetic_rows(spark: SparkSession, as_of: dt.datetime, n: int = 10000,
                    seed: int = 42) -> DataFrame:
     """``n`` rows of id (1..n), GUID, integer 0-9999, three letters A-Z and a
     date 0-999 whole days before ``as_of`` (time of day kept)."""
-    ident = F.col("id")
+    return spark.range(1, n + 1).select("id", *_random_columns(seed, F.col("id"), F.lit(as_of).cast("timestamp_ntz")))
+
+
+def _random_columns(seed: int, ident: Column, latest: Column) -> list[Column]:
     letters = [F.char(F.lit(65) + seeded_hash(seed, f"c{i}", ident) % 26) for i in (1, 2, 3)]
-    return spark.range(1, n + 1).select(
-        "id",
+    return [
         seeded_guid(seed, "guid", ident).alias("random_guid"),
         (seeded_hash(seed, "int", ident) % 10000).cast("int").alias("random_int"),
         F.concat(*letters).alias("random_string"),
-        F.timestamp_add("DAY", -(seeded_hash(seed, "day", ident) % 1000),
-                        F.lit(as_of).cast("timestamp_ntz")).alias("random_date"))
+        F.timestamp_add("DAY", -(seeded_hash(seed, "day", ident) % 1000), latest).alias("random_date")]
+
+
+# Rows that one task generates at a time.
+BLOCK_ROWS = 1_000_000
+
+
+class RowCountError(RuntimeError):
+    """A written table does not hold as many rows as were generated."""
+
+
+def instance_rows(server_databases: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
+    """``n`` rows like those of ``synthetic_rows`` for every instance, each with values of its own.
+
+    Dates lie 0-999 whole days before the instance's latest capture. Each instance's ids
+    are cut into blocks that tasks fill independently; values follow from the seed, the
+    instance and the id alone.
+    """
+    latest = server_databases.groupBy("instance_id").agg(F.max("captured_at").alias("latest"))
+    blocks = latest.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n).cast("long"), F.lit(BLOCK_ROWS))))
+    last = F.least(F.col("first") + BLOCK_ROWS - 1, F.lit(n))
+    rows = blocks.repartition("instance_id", "first").select("instance_id", "latest", F.explode(F.sequence("first", last)).alias("id"))
+    ident = F.concat_ws(":", "instance_id", "id")
+    return rows.select("instance_id", "id", *_random_columns(seed, ident, F.col("latest")))
+
+
+def fill_test_table(rows: DataFrame, path: str, expected: int) -> DataFrame:
+    """Write generated rows as a new table, check how many it holds and return it."""
+    table = table_load(rows, path)
+    found = row_count(table).first()[0]
+    if found != expected:
+        raise RowCountError(f"{path} holds {found} rows instead of {expected}")
+    return table
 
 
 def row_count(df: DataFrame) -> DataFrame:

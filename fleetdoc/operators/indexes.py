@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetdoc.functions.names import bracket, name_part, split_column_list
+from fleetdoc.functions.names import bracket, name_part, quoted_columns, split_column_list
 
 INDEX_KEY = ("instance_id", "database_id", "object_id", "index_id")
 TABLE_KEY = ("instance_id", "database_id", "object_id")
@@ -225,6 +225,34 @@ def missing_index_already_covered(details: DataFrame, index_catalog: DataFrame)
                     F.col("m.index_name").alias("index_name")))
 
 
+def index_creation_plan(details: DataFrame, stats: DataFrame, index_catalog: DataFrame) -> DataFrame:
+    """The CREATE INDEX command for each suggested index that no existing one serves.
+
+    The keys are a suggestion's equality columns, then its other inequality columns, each
+    part in ascending order. Suggestions for one table with the same keys make one index that
+    includes the columns of all of them; their measures add up. Suggestions without a key
+    column are left out. The index is named after their lowest handle.
+    """
+    covered = missing_index_already_covered(details, index_catalog).select("instance_id", "database_id", "index_handle")
+    equal = quoted_columns(F.col("equality_columns"))
+    keyed = missing_index_ranking(details, stats).join(covered, covered.columns, "left_anti").select(
+        "instance_id", "database_id", "table_name", "index_handle", "improvement_measure",
+        F.concat(equal, F.array_except(quoted_columns(F.col("inequality_columns")), equal)).alias("key_columns"),
+        quoted_columns(F.col("included_columns")).alias("included"))
+    merged = keyed.where(F.size("key_columns") > 0).groupBy("instance_id", "database_id", "table_name", "key_columns").agg(
+        F.flatten(F.collect_set("included")).alias("included"), F.count("*").alias("suggestions"),
+        F.sum("improvement_measure").alias("improvement_measure"), F.min("index_handle").alias("handle"))
+    more = F.array_sort(F.array_except("included", "key_columns"))
+    command = F.concat(
+        F.lit("CREATE INDEX [IX_missing_"), F.col("handle").cast("string"), F.lit("] ON "), "table_name", F.lit(" ("),
+        F.array_join("key_columns", ", "), F.lit(")"),
+        F.when(F.size("included_columns") > 0, F.concat(F.lit(" INCLUDE ("), F.array_join("included_columns", ", "), F.lit(")")))
+        .otherwise(F.lit("")), F.lit(";"))
+    return merged.withColumn("included_columns", more).select(
+        "instance_id", "database_id", "table_name", "key_columns", "included_columns", "suggestions", "improvement_measure",
+        command.alias("command"))
+
+
 def heap_tables(index_catalog: DataFrame, index_physical_stats: DataFrame) -> DataFrame:
     """Tables without a clustered index, with their heap pages at the table's
     latest fragmentation capture."""

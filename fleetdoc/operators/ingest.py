@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetdoc.operators.layout import table_statistics
 from fleetdoc.session import run_stamp
 from fleetdoc.sources import tables
 from fleetdoc.sources.schemas import KEYS
@@ -91,6 +92,23 @@ def telemetry_ingest(raw: dict[str, DataFrame], out: str) -> DataFrame:
                   concurrently(lambda name, df: ingest_relation(df, name, out), raw))
 
 
+def export_profile(exports: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Column figures of several scanned exports, given by (relation, format).
+
+    Counts are those of ``table_statistics``; the smallest and largest value are
+    left out for lists, booleans and doubles, whose text differs between systems.
+    """
+    parts = []
+    for (relation, fmt), df in exports.items():
+        plain = [f.name for f in df.schema if not isinstance(f.dataType, (T.ArrayType, T.BooleanType, T.DoubleType))]
+        ordered = F.col("column_name").isin(plain)
+        parts.append(table_statistics(df).select(
+            F.lit(relation).alias("relation"), F.lit(fmt).alias("format"), "column_name", "row_count", "null_count",
+            "distinct_count", F.when(ordered, F.col("min_value")).alias("min_value"),
+            F.when(ordered, F.col("max_value")).alias("max_value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Natural keys of the counter tables: one stored row per capture key.
 CAPTURE_KEYS = {
     "file_io_stats": ("instance_id", "captured_at", "database_id", "file_id"),

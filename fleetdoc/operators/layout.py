@@ -23,15 +23,17 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 REBUILD_ABOVE_PCT = 30.0
 REORGANIZE_ABOVE_PCT = 10.0
 DEFAULT_TARGET_MB = 128
+# Rows of a file that one task compares.
+BLOCK_ROWS = 1_000_000
 
 
-def _as_text(col: Column, dtype: T.DataType) -> Column:
+def as_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(col, TIMESTAMP_TEXT)
     return col.cast("string")
 
 
-def _distinct_key(col: Column, dtype: T.DataType) -> Column:
+def distinct_key(col: Column, dtype: T.DataType) -> Column:
     """Text that is equal for two values exactly when grouping takes them as equal."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # Grouping takes -0.0 as 0.0 (and every NaN as one value, which the
@@ -68,13 +70,13 @@ def table_statistics(df: DataFrame) -> DataFrame:
                  F.lit(f.name).alias("column_name"),
                  F.col("__rows").alias("row_count"),
                  (F.col("__rows") - F.col(f"`{f.name}__nn`")).alias("null_count"),
-                 _as_text(F.col(f"`{f.name}__min`"), f.dataType).alias("min_value"),
-                 _as_text(F.col(f"`{f.name}__max`"), f.dataType).alias("max_value"))
+                 as_text(F.col(f"`{f.name}__min`"), f.dataType).alias("min_value"),
+                 as_text(F.col(f"`{f.name}__max`"), f.dataType).alias("max_value"))
         for i, f in enumerate(fields)])
     figures = agg.select(F.inline(rows))
     values = F.array(*[
         F.struct(F.lit(i).alias("column_index"),
-                 _distinct_key(F.col(f"`{f.name}`"), f.dataType).alias("value"))
+                 distinct_key(F.col(f"`{f.name}`"), f.dataType).alias("value"))
         for i, f in enumerate(fields)])
     distinct = (df.select(F.inline(values)).filter(F.col("value").isNotNull())
                 .distinct().groupBy("column_index")
@@ -123,7 +125,8 @@ def _overlapping_files(per_file: DataFrame) -> DataFrame:
     return flagged.select((F.col("lo") < prior).alias("over"))
 
 
-def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str],
+                         block_rows: int = BLOCK_ROWS) -> DataFrame:
     """How far the stored files at ``path`` are from ``key`` order.
 
     ``disorder_pct``: share of adjacent row pairs within a file, in file order,
@@ -132,17 +135,24 @@ def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str]) ->
     greatest earlier maximum. Rows with a NULL key are left out; a zero
     denominator gives 0. Only the key columns and file metadata are read.
 
-    The four partial figures are stacked as rows and summed in one final
-    aggregation.
+    Files are cut into blocks of ``block_rows`` rows, which tasks compare
+    independently. A table of block edges, one row per block, adds the pairs
+    that lie on both sides of a cut. The partial figures are stacked as rows
+    and summed in one final aggregation.
     """
     key = list(key)
     rows = (spark.read.parquet(path)
             .select(*key, F.col("_metadata.file_path").alias("__file"),
                     F.col("_metadata.row_index").alias("__row")))
-    kept = rows.filter(_key_present(key)).select("__file", "__row", _key(key).alias("k"))
-    in_file = Window.partitionBy("__file").orderBy("__row")
-    falls = kept.select((F.col("k") < F.lag("k").over(in_file)).alias("fell"))
-    per_file = kept.groupBy("__file").agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
+    block = F.call_function("div", F.col("__row"), F.lit(block_rows))
+    kept = rows.filter(_key_present(key)).select("__file", "__row", block.alias("__block"), _key(key).alias("k"))
+    in_block = Window.partitionBy("__file", "__block").orderBy("__row")
+    falls = kept.select((F.col("k") < F.lag("k").over(in_block)).alias("fell"))
+    blocks = kept.groupBy("__file", "__block").agg(
+        F.min_by("k", "__row").alias("first"), F.max_by("k", "__row").alias("last"), F.min("k").alias("lo"), F.max("k").alias("hi"))
+    in_file = Window.partitionBy("__file").orderBy("__block")
+    edge_falls = blocks.select((F.col("first") < F.lag("last").over(in_file)).alias("fell"))
+    per_file = blocks.groupBy("__file").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     figures = ("file_count", "row_count", "pairs", "falls", "keyed_files", "overlapping")
 
     def part(df: DataFrame, **values: Column) -> DataFrame:
@@ -151,7 +161,7 @@ def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str]) ->
     stacked = reduce(DataFrame.unionByName, [
         part(rows.groupBy("__file").agg(F.count("*").alias("n")),
              file_count=F.lit(1), row_count=F.col("n")),
-        part(falls, pairs=F.col("fell").isNotNull().cast("long"),
+        part(falls.union(edge_falls), pairs=F.col("fell").isNotNull().cast("long"),
              falls=F.coalesce(F.col("fell"), F.lit(False)).cast("long")),
         part(_overlapping_files(per_file), keyed_files=F.lit(1),
              overlapping=F.col("over").cast("long")),
@@ -169,13 +179,15 @@ def layout_fragmentation(spark: SparkSession, path: str, key: Sequence[str]) ->
     return out.withColumn("fragmentation_pct", F.greatest("disorder_pct", "overlap_pct"))
 
 
-def _source_bytes(spark: SparkSession, src: str) -> tuple[int, int]:
-    """(files, bytes) of the stored table, from file metadata only."""
-    row = (spark.read.parquet(src)
-           .select(F.col("_metadata.file_path").alias("p"),
-                   F.col("_metadata.file_size").alias("s"))
-           .distinct().agg(F.count("*"), F.sum("s")).first())
-    return int(row[0] or 0), int(row[1] or 0)
+def stored_files(spark: SparkSession, src: str, small: float = math.inf) -> tuple[int, int, int]:
+    """Number and bytes of the files of a stored table, and the bytes of those up to ``small`` bytes.
+
+    The files are listed; their contents are not read.
+    """
+    size = F.col("length")
+    row = spark.read.format("binaryFile").load(src).agg(
+        F.count("*"), F.sum(size), F.sum(F.when(size <= float(small), size))).first()
+    return int(row[0]), int(row[1] or 0), int(row[2] or 0)
 
 
 def files_for(total_bytes: int, target_mb: float) -> int:
@@ -206,7 +218,7 @@ def table_rebuild(spark: SparkSession, src: str, dst: str, key: Sequence[str],
     ``target_mb``. ``src`` is only read."""
     df = spark.read.parquet(src)
     check_destination(df, dst, (src,))
-    n = num_files or files_for(_source_bytes(spark, src)[1], target_mb)
+    n = num_files or files_for(stored_files(spark, src)[1], target_mb)
     cols = df.columns
     placed = df.select(*cols, F.xxhash64("_metadata.file_path").alias("__file"),
                        F.col("_metadata.row_index").alias("__row"))
@@ -219,18 +231,31 @@ def table_compact(spark: SparkSession, src: str, dst: str,
                   target_mb: float = DEFAULT_TARGET_MB) -> DataFrame:
     """Rewrite the table into ceil(bytes / target) files, keeping every row.
 
-    Rows are spread evenly, as read splits may be empty. Returns one row: files_before, files_after, row_count.
+    Files up to the target size are packed into tasks whole, from their listed sizes, and
+    each task writes one file; their rows are not shuffled. Only the rows of larger files are
+    dealt anew. Returns one row: files_before, files_after, row_count.
     """
-    df = spark.read.parquet(src)
-    check_destination(df, dst, (src,))
-    files_before, total = _source_bytes(spark, src)
+    target = int(target_mb * 1024 * 1024)
+    files_before, total, small = stored_files(spark, src, target)
     n = files_for(total, target_mb)
-    df.repartition(n).write.mode("errorifexists").parquet(dst)
-    out = spark.read.parquet(dst)
-    return (out.select(F.col("_metadata.file_path").alias("p"))
-            .agg(F.count_distinct("p").alias("files_after"), F.count("*").alias("row_count"))
-            .select(F.lit(files_before).cast("long").alias("files_before"),
-                    "files_after", "row_count"))
+    # A session of its own, so that the packing of files holds for this table only.
+    packing = spark.newSession()
+    for name, value in (("maxPartitionBytes", target), ("openCostInBytes", 0), ("minPartitionNum", 1)):
+        packing.conf.set(f"spark.sql.files.{name}", str(value))
+    df = packing.read.parquet(src)
+    check_destination(df, dst, (src,))
+    whole = files_for(small, target_mb) if small else 0
+    if whole == n:
+        packed = df.coalesce(n)
+    elif whole == 0:
+        packed = df.repartition(n)
+    else:
+        size = F.col("_metadata.file_size")
+        packed = df.where(size <= target).coalesce(whole).union(df.where(size > target).repartition(n - whole))
+    packed.write.mode("errorifexists").parquet(dst)
+    return spark.read.parquet(dst).agg(F.count("*").alias("row_count")).select(
+        F.lit(files_before).cast("long").alias("files_before"),
+        F.lit(stored_files(spark, dst)[0]).cast("long").alias("files_after"), "row_count")
 
 
 class ContentMismatchError(RuntimeError):

@@ -57,3 +57,11 @@ def random_database_drill(spark: SparkSession, tables_dir: str, n: int = 10, see
     pool = spark.createDataFrame([(w,) for w in generate.SPELLING_ALPHABET], "word string")
     draws = generate.random_draws(pool, "word", n, seed)
     return generate.classify_new_names(draws, existing)
+
+
+def synthetic_rows(spark: SparkSession, tables_dir: str, path: str | None = None, n: int = 10000, seed: int = 42) -> DataFrame:
+    """A new test table with ``n`` reproducible random rows for every instance."""
+    inventory = read_relation(spark, tables_dir, "server_databases")
+    instances = inventory.select("instance_id").distinct().count()
+    return generate.fill_test_table(generate.instance_rows(inventory, n, seed), path or scratch_path(spark, "synthetic_rows"),
+                                    instances * n)

@@ -75,3 +75,9 @@ def orphan_file_io(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.orphan_file_io(read_relation(spark, tables_dir, "file_io_stats"),
                                 read_relation(spark, tables_dir, "master_files"),
                                 read_relation(spark, tables_dir, "server_databases"))
+
+
+def folder_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File latency by the folder that holds the files, to find a slow disk or mount."""
+    return files.folder_latency(read_relation(spark, tables_dir, "file_io_stats"),
+                                read_relation(spark, tables_dir, "master_files"))

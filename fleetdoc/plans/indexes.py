@@ -104,3 +104,10 @@ def fleet_missing_index_patterns(spark: SparkSession, tables_dir: str) -> DataFr
     return indexes.fleet_missing_index_patterns(
         read_relation(spark, tables_dir, "missing_index_details"),
         read_relation(spark, tables_dir, "missing_index_stats"))
+
+
+def index_creation_plan(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the CREATE INDEX worklist as a table and return it; no command is executed."""
+    plan = indexes.index_creation_plan(*(read_relation(spark, tables_dir, r) for r in (
+        "missing_index_details", "missing_index_stats", "index_catalog")))
+    return write_table(plan, out or scratch_path(spark, "index_creation_plan"))

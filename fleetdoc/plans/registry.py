@@ -6,7 +6,7 @@ Each job is a function of ``(spark, tables_dir)`` returning a DataFrame;
 
 from __future__ import annotations
 
-from fleetdoc.plans import (audits, databases, files, indexes, ingest, models, querystore,
+from fleetdoc.plans import (activity, audits, databases, files, indexes, ingest, models, querystore,
                             statements, summary, tables, waits)
 
 JOBS = {
@@ -26,6 +26,8 @@ JOBS = {
     "recovery_model_drift": databases.recovery_model_drift,
     "recovery_model_change_plan": databases.recovery_model_change_plan,
     "random_database_drill": databases.random_database_drill,
+    "index_creation_plan": indexes.index_creation_plan,
+    "synthetic_rows": databases.synthetic_rows,
     # Interval deltas and what is built on them
     "wait_stats_deltas": waits.wait_stats_deltas,
     "file_io_deltas": files.file_io_deltas,
@@ -41,12 +43,16 @@ JOBS = {
     "distinct_statements_approx": statements.distinct_statements_approx,
     "ewma_wait_baseline": waits.ewma_wait_baseline,
     "wait_spikes": waits.wait_spikes,
+    "daily_activity": activity.daily_activity,
+    "bottleneck_culprits": activity.bottleneck_culprits,
+    "statement_regressions": statements.statement_regressions,
     # Feed audits
     "instance_restarts": audits.instance_restarts,
     "capture_completeness": audits.capture_completeness,
     "late_export_audit": audits.late_export_audit,
     "duplicate_export_audit": audits.duplicate_export_audit,
     # Files and databases
+    "folder_latency": files.folder_latency,
     "database_size_rollup": files.database_size_rollup,
     "file_growth_trend": files.file_growth_trend,
     "days_until_file_full": files.days_until_file_full,
@@ -76,6 +82,7 @@ JOBS = {
     "table_load": tables.table_load,
     # Stored-table upkeep
     "table_statistics": tables.table_statistics,
+    "statistics_refresh": tables.statistics_refresh,
     "layout_fragmentation": tables.layout_fragmentation,
     "table_reorganize": tables.table_reorganize,
     "table_rebuild": tables.table_rebuild,

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetdoc.operators import layout
+from fleetdoc.operators import ingest, layout, statistics
 from fleetdoc.plans.databases import latest_capture_time
 from fleetdoc.session import scratch_path
 from fleetdoc.sources import tables
@@ -85,3 +87,17 @@ def table_load(spark: SparkSession, tables_dir: str, path: str | None = None,
     """Create (or append to) a typed wait-counter table and read it back."""
     return tables.table_load(read_relation(spark, tables_dir, "wait_stats"),
                              path or scratch_path(spark, "table_load"), mode)
+
+
+def statistics_refresh(spark: SparkSession, tables_dir: str, store: str | None = None, batches: int = 4) -> DataFrame:
+    """Column statistics of the counter tables, updated from each batch of exports as it arrives."""
+    folder = store or scratch_path(spark, "statistics_refresh")
+
+    def refresh(name: str, df: DataFrame) -> DataFrame:
+        bounds = ingest.batch_bounds(df, batches)
+        for i in range(len(bounds) - 1):
+            statistics.add_batch(df.where(ingest.batch_number(bounds) == i), f"{folder}/{name}")
+        return statistics.merged_statistics(spark, f"{folder}/{name}", df.schema).select(F.lit(name).alias("table_name"), "*")
+
+    counters = {r: read_relation(spark, tables_dir, r) for r in ingest.CAPTURE_KEYS}
+    return reduce(DataFrame.unionByName, ingest.concurrently(refresh, counters))

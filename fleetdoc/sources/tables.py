@@ -1,9 +1,9 @@
 """Writers for tables stored as Parquet folders.
 
 Writers never delete: a destination must be new (or, for ``append``, an
-existing table of the same shape), and a copy that "replaces" an earlier one
-of the same name is written as a newer version beside it. Readers of a
-versioned folder take its newest committed version.
+existing table of the same shape). A copy that replaces an earlier one takes its
+path, and the earlier one moves aside. Stores that grow by versions keep them side
+by side; their readers take the newest committed one.
 """
 
 from __future__ import annotations
@@ -113,16 +113,53 @@ def snapshot_name(name: str, label: str, as_of: dt.datetime) -> str:
     return f"{name}_{label}_{as_of.strftime('%Y-%m-%d_%H-%M-%S')}"
 
 
+def _rename(fs, source, target) -> None:
+    fs.mkdirs(target.getParent())
+    # An existing target would take the source in as a subfolder.
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def _beside(path: str, kind: str) -> str:
+    """A folder for copies of ``path`` that plain readers of its parent ignore."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{kind}/{name}"
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put the newest whole copy at ``path`` if a stop between two renames left none there."""
+    waiting = latest_version(spark, _beside(path, "incoming"))
+    if waiting is not None and not path_exists(spark, path):
+        fs, target = hadoop_fs(spark, path)
+        _rename(fs, hadoop_fs(spark, waiting)[1], target)
+
+
+def replace_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Make ``path`` hold exactly ``df`` and return the table read back.
+
+    The rows are first written to a folder beside it. Only when they are complete does that
+    folder take the place of an earlier copy, which moves to ``_replaced`` beside it and is not
+    deleted. Until then ``path`` reads as before. A stop between the two renames is mended
+    by the next call, or by ``finish_replacing``.
+    """
+    spark = df.sparkSession
+    finish_replacing(spark, path)
+    check_destination(df, path)
+    written = write_version(df, _beside(path, "incoming"), compression)
+    fs, target = hadoop_fs(spark, path)
+    if fs.exists(target):
+        _rename(fs, target, hadoop_fs(spark, f"{_beside(path, 'replaced')}/{run_stamp()}")[1])
+    _rename(fs, hadoop_fs(spark, written)[1], target)
+    return spark.read.parquet(path)
+
+
 def table_snapshot(df: DataFrame, base: str, name: str, label: str,
                    as_of: dt.datetime) -> DataFrame:
-    """Full zstd-compressed copy of ``df`` under ``<base>/<snapshot name>``.
+    """Full zstd-compressed copy of ``df`` at ``<base>/<snapshot name>``, in place of an earlier one.
 
-    A later snapshot of the same name becomes the current copy of that name
-    (the newest version); the earlier copy is left in place, never deleted.
     Returns one row: ``snapshot_name`` and the ``row_count`` of the copy.
     """
     snap = snapshot_name(name, label, as_of)
-    path = write_version(df, f"{base.rstrip('/')}/{snap}", compression="zstd")
-    copy = df.sparkSession.read.parquet(path)
+    copy = replace_table(df, f"{base.rstrip('/')}/{snap}", compression="zstd")
     return copy.agg(F.count("*").alias("row_count")).select(
         F.lit(snap).alias("snapshot_name"), "row_count")

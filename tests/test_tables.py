@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from data_folder import data_root
-from fleetdoc.operators import layout
+from fleetdoc.operators import layout, statistics
 from fleetdoc.session import run_stamp
 from fleetdoc.sources import tables
 
@@ -50,6 +50,51 @@ def test_layout_brute_force(spark, tmp_dir):
     assert m.fragmentation_pct == pytest.approx(100.0)
 
 
+@pytest.mark.parametrize("block_rows", [1, 2, 3, 1000])
+def test_blocks_do_not_change_the_figures(spark, tmp_dir, block_rows):
+    keys = [5, 3, None, 4, 4, 1, None, None, 9, 2, 8]
+    path = os.path.join(tmp_dir, "one_file")
+    spark.createDataFrame([(k,) for k in keys], "k int").coalesce(1).write.parquet(path)
+    m = layout.layout_fragmentation(spark, path, ["k"], block_rows).first()
+    # 5 3 4 4 1 9 2 8 without NULL keys: it falls after 5, after 4 and after 9.
+    assert m.disorder_pct == pytest.approx(100 * 3 / 7) and (m.file_count, m.row_count) == (1, 11)
+
+
+def test_compact_splits_large_files_and_packs_small_ones(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "mixed")
+    text = F.sha2(F.col("id").cast("string"), 512)
+    spark.range(40_000).withColumn("t", text).coalesce(1).write.parquet(src)
+    spark.range(9_000).withColumn("t", text).repartition(9).write.mode("append").parquet(src)
+    files, total, small = layout.stored_files(spark, src, 1 << 20)
+    assert files == 10 and 0 < small < total - (1 << 20)
+    out = layout.table_compact(spark, src, os.path.join(tmp_dir, "mixed_out"), 1).first()
+    assert tuple(out) == (10, -(-total // (1 << 20)), 49_000)
+    assert _same_rows(spark.read.parquet(src), spark.read.parquet(os.path.join(tmp_dir, "mixed_out")))
+
+
+def test_packing_small_files_shuffles_nothing(spark, shuffled, tmp_dir):
+    total = layout.stored_files(spark, shuffled)[1]
+    out = layout.table_compact(spark, shuffled, os.path.join(tmp_dir, "packed"), total / 3 / (1 << 20)).first()
+    assert (out.files_before, out.files_after) == (5, 3)
+
+
+def test_statistics_grow_by_batches(spark, tmp_dir):
+    df = spark.range(20_000).select("id", (F.col("id") % 3000).cast("string").alias("s"),
+                                    F.when(F.col("id") % 2 == 0, F.array("id")).alias("l"), F.lit(None).cast("int").alias("n"))
+    store = os.path.join(tmp_dir, "store")
+    parts = [df.where(F.col("id") % 4 == i) for i in range(4)]
+    assert [statistics.add_batch(p, store) for p in parts] == [True] * 4
+    # A batch handed in again counts once, and so does one without rows.
+    assert not statistics.add_batch(parts[2], store) and not statistics.add_batch(df.limit(0), store)
+    want = {r.column_name: r for r in layout.table_statistics(df).collect()}
+    for r in statistics.merged_statistics(spark, store, df.schema).collect():
+        exact = want.pop(r.column_name)
+        assert abs(r.distinct_count - exact.distinct_count) <= 0.05 * exact.distinct_count
+        assert r.asDict() | {"distinct_count": 0} == exact.asDict() | {"distinct_count": 0}
+    assert not want
+    assert statistics.merged_statistics(spark, os.path.join(tmp_dir, "none"), df.schema).isEmpty()
+
+
 def test_reorganize_and_rebuild(spark, shuffled, tmp_dir):
     src = spark.read.parquet(shuffled)
     reorg = layout.table_reorganize(spark, shuffled, os.path.join(tmp_dir, "reorg"), KEY)
@@ -104,8 +149,7 @@ def test_maintain_rebuilds_and_snapshots(spark, shuffled, tmp_dir):
     assert out.action == "REBUILD" and out.fragmentation_after == 0
     assert out.row_count == spark.read.parquet(shuffled).count()
     for label in ("BeforeChange", "Final"):
-        snap = tables.read_latest(
-            spark, os.path.join(tmp_dir, "backups", f"qs_{label}_2026-12-31_06-30-15"))
+        snap = spark.read.parquet(os.path.join(tmp_dir, "backups", f"qs_{label}_2026-12-31_06-30-15"))
         assert snap.count() == out.row_count
 
 
@@ -124,7 +168,33 @@ def test_snapshot_replaces_copy_of_same_name(spark, tmp_dir):
     first = tables.table_snapshot(df, base, "t", "BeforeChange", AS_OF).first()
     assert (first.snapshot_name, first.row_count) == ("t_BeforeChange_2026-12-31_06-30-15", 5)
     tables.table_snapshot(spark.range(7), base, "t", "BeforeChange", AS_OF).collect()
-    assert tables.read_latest(spark, os.path.join(base, first.snapshot_name)).count() == 7
+    assert spark.read.parquet(os.path.join(base, first.snapshot_name)).count() == 7
+
+
+def test_replacing_survives_a_stop_at_any_point(spark, tmp_dir, monkeypatch):
+    path = os.path.join(tmp_dir, "base", "t")
+    tables.replace_table(spark.range(5), path)
+    rename = tables._rename
+    # Stopped after the new copy is written: the earlier one still stands.
+    monkeypatch.setattr(tables, "_rename", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        tables.replace_table(spark.range(6), path)
+    assert spark.read.parquet(path).count() == 5
+    # Stopped between the renames: the new copy is put in place afterwards.
+    calls = []
+
+    def once(*args):
+        if calls:
+            raise KeyboardInterrupt
+        calls.append(rename(*args))
+
+    monkeypatch.setattr(tables, "_rename", once)
+    with pytest.raises(KeyboardInterrupt):
+        tables.replace_table(spark.range(7), path)
+    monkeypatch.setattr(tables, "_rename", rename)
+    tables.finish_replacing(spark, path)
+    assert spark.read.parquet(path).count() == 7
+    assert tables.replace_table(spark.range(8), path).count() == 8
 
 
 def test_load_create_then_append(spark, tmp_dir):
