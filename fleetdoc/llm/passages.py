@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetdoc.llm.storage import plan_bytes, stored
+from fleetdoc.llm.packing import aside, packed, packed_schema, unpacked
+from fleetdoc.llm.storage import stored, text_bytes
 from fleetdoc.llm.words import SPACED, WordTable, mix, pieces
 
 WINDOW = 20
@@ -40,30 +41,6 @@ _ANCHORS = [("hash", "u4"), ("row", "i8"), ("place", "i4")]
 _WINDOWS = [("hash", "u8"), ("check", "u4"), ("doc", "i8"), ("row", "i8"), ("place", "i4")]
 
 
-def _fields(entries: list[tuple[str, str]]) -> str:
-    return "bucket bigint, " + ", ".join(f"{name} binary" for name, _ in entries)
-
-
-def _packed(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that has entries, with a binary column per field."""
-    order = np.argsort(bucket, kind="stable")
-    found, bucket = found[order], bucket[order]
-    cuts = np.flatnonzero(np.diff(bucket)) + 1
-    parts = np.split(found, cuts) if len(found) else []
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[np.concatenate([[0], cuts])] if parts else [], pa.int64()),
-         *(pa.array([x[name].tobytes() for x in parts], pa.binary()) for name in found.dtype.names)],
-        ["bucket", *found.dtype.names])
-
-
-def _unpacked(table: pa.Table, fields: list[tuple[str, str]]) -> np.ndarray:
-    columns = {name: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind) for name, kind in fields}
-    out = np.empty(len(columns["place"]), dtype=fields)
-    for name, values in columns.items():
-        out[name] = values
-    return out
-
-
 _RUNS = "row bigint, start int, count int"
 
 
@@ -80,11 +57,6 @@ def _by_row(found: DataFrame) -> DataFrame:
     return found.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
 
-def _aside(rows: np.ndarray, buckets: int) -> np.ndarray:
-    """Negative buckets, for entries that need no comparison any more."""
-    return -1 - rows % buckets
-
-
 def recurring_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """Covered places of each row whose anchor occurs more than once."""
     size = window - PERIOD + 1
@@ -103,19 +75,19 @@ def recurring_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             again = np.concatenate([hashes[order][1:] == hashes[order][:-1], [False]])[:len(order)]
             several = again | np.concatenate([[False], again[:-1]])[:len(order)]
             known, first = np.sort(order[several]), np.sort(order[~again])
-            yield _packed(found[known], _aside(found["row"][known], buckets))
-            yield _packed(found[first], ((hashes[first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))
+            yield packed(found[known], aside(found["row"][known], buckets))
+            yield packed(found[first], ((hashes[first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))
 
     def meet(table):
-        found = _unpacked(table, _ANCHORS)
+        found = unpacked(table, _ANCHORS)
         if table["bucket"][0].as_py() >= 0:
             found = found[np.argsort(found["hash"], kind="stable")]
             again = np.concatenate([[False], found["hash"][1:] == found["hash"][:-1], [False]])
             found = found[again[1:] | again[:-1]]
         return _runs(found)
 
-    packed = docs.select("row", "text").mapInArrow(emit, _fields(_ANCHORS))
-    return _by_row(packed.groupBy("bucket").applyInArrow(meet, _RUNS))
+    sent = docs.select("row", "text").mapInArrow(emit, packed_schema(_ANCHORS))
+    return _by_row(sent.groupBy("bucket").applyInArrow(meet, _RUNS))
 
 
 def _covered(runs: pa.ListArray, table: WordTable, more: int) -> np.ndarray:
@@ -159,15 +131,15 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             found["doc"], found["row"], found["place"] = doc[owner], row[owner], at - table.first[owner]
             again = _later(found)
             later, first = found[again], found[~again]
-            yield _packed(later, _aside(later["row"], buckets))
-            yield _packed(first, (mix(meeting[~again]) % np.uint64(buckets)).astype(np.int64))
+            yield packed(later, aside(later["row"], buckets))
+            yield packed(first, (mix(meeting[~again]) % np.uint64(buckets)).astype(np.int64))
 
     def meet(table):
-        found = _unpacked(table, _WINDOWS)
+        found = unpacked(table, _WINDOWS)
         return _runs(found if table["bucket"][0].as_py() < 0 else found[_later(found)])
 
-    packed = docs.mapInArrow(emit, _fields(_WINDOWS))
-    return _by_row(packed.groupBy("bucket").applyInArrow(meet, _RUNS))
+    sent = docs.mapInArrow(emit, packed_schema(_WINDOWS))
+    return _by_row(sent.groupBy("bucket").applyInArrow(meet, _RUNS))
 
 
 def _later(found: np.ndarray) -> np.ndarray:
@@ -215,7 +187,7 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     names = [f"c{i}" for i in range(len(docs.columns))]
     ids, texts = (names[docs.columns.index(x)] for x in (doc_id, text))
     numbered = docs.toDF(*names).withColumn("row", F.monotonically_increasing_id())
-    buckets = plan_bytes(docs) // BUCKET_BYTES + 1
+    buckets = text_bytes(docs, text) // BUCKET_BYTES + 1
     anchors = stored(recurring_anchors(numbered.select("row", F.col(texts).alias("text")), window, buckets), "anchors")
     # Both joins take the texts from one shuffle.
     around = numbered.join(anchors, "row").select(

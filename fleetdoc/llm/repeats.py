@@ -7,9 +7,9 @@ cross documents; overlaps count; strings are judged on the input.
 A suffix array of the whole corpus fits no task, so equal strings are first
 brought together. Each window of ``length`` bytes picks an anchor, the short
 string in it with the lowest hash, as equal windows do. Neighbouring windows with
-one anchor form a stretch. Equal stretches are settled by their order alone. The
-distinct stretches of an anchor go to one task, whose suffix array puts equal
-windows next to each other. A passage of many documents borders on other text in
+one anchor form a stretch. Equal stretches (128 bits of their hashes agree) are
+settled by their order alone. The distinct stretches of an anchor go to one task,
+whose suffix array puts equal windows next to each other. A passage of many documents borders on other text in
 each, so its anchors have more distinct stretches than an array may cover; those
 are split into their windows, and of equal windows only the earliest stays.
 
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetdoc.llm.storage import stored
+from fleetdoc.llm.packing import aside, packed, packed_schema, unpacked
+from fleetdoc.llm.storage import stored, text_bytes
 from fleetdoc.llm.suffixes import suffix_array
 from fleetdoc.llm.words import byte_hashes, pieces, running_hashes, slice_hashes
 
@@ -33,6 +34,8 @@ LENGTH, ANCHOR = 100, 32
 # Text that one suffix array covers, in which all stretches of an anchor must lie,
 # and text that one task receives.
 ARRAY_BYTES, TASK_BYTES = 1 << 15, 1 << 20
+# Stored bytes whose stretches meet in one task.
+BUCKET_BYTES = 2 << 20
 _NO_ID = (1 << 63) - 1
 _FIELDS = [("anchor", "u8"), ("stretch", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "i4"), ("count", "i4")]
 
@@ -94,8 +97,8 @@ def _rows(found: np.ndarray, anchors: bool, often: np.ndarray | None = None) ->
 
 def _compare(docs: DataFrame, length: int) -> DataFrame:
     """Stretches that repeat an earlier one, and those whose anchor has other stretches too."""
-    buckets = 1 << (2 * docs.rdd.getNumPartitions() - 1).bit_length()
-    shift = np.uint64(64 - (buckets.bit_length() - 1))
+    buckets = 1 << (text_bytes(docs, "text") // BUCKET_BYTES).bit_length()
+    shift = np.uint64(65 - buckets.bit_length())
 
     def emit(batches):
         held, size = [], 0
@@ -113,17 +116,11 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
 
     def flush(held):
         again, first = _settle(np.concatenate(held))
-        cuts = np.searchsorted(first["anchor"], np.arange(1, buckets, dtype=np.uint64) << shift)
-        parts = np.split(first, cuts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(-1, buckets, dtype=np.int32)),
-             *(pa.array([x[name].tobytes() for x in (again, *parts)], pa.binary()) for name, _ in _FIELDS)],
-            ["bucket", *(name for name, _ in _FIELDS)])
+        yield packed(again, aside(again["row"], buckets))
+        yield packed(first, (first["anchor"] >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(first), np.int64))
 
     def meet(table):
-        found = np.empty(sum(map(len, table["start"].to_pylist())) // 4, dtype=_FIELDS)
-        for name, kind in _FIELDS:
-            found[name] = np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+        found = unpacked(table, _FIELDS)
         if table["bucket"][0].as_py() < 0:
             return pa.Table.from_batches([_rows(found, False)])
         again, first = _settle(found)
@@ -134,8 +131,7 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
         several = mixed[1:] | mixed[:-1]
         return pa.Table.from_batches([_rows(again, False), _rows(first[several], True, often[several])])
 
-    packed = docs.mapInArrow(emit, "bucket int, " + ", ".join(f"{name} binary" for name, _ in _FIELDS))
-    return packed.groupBy("bucket", F.when(F.col("bucket") < 0, F.xxhash64("row") % buckets)).applyInArrow(meet, _FOUND)
+    return docs.mapInArrow(emit, packed_schema(_FIELDS)).groupBy("bucket").applyInArrow(meet, _FOUND)
 
 
 def _earlier(texts: list[bytes], order: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:

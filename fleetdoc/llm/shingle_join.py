@@ -6,9 +6,12 @@ stand for each other throughout. How two others meet depends on their size:
 
 * Small sets list all subsets of the size that a partner must share with them.
 * Large sets are cut into more parts, by ranges of the shingles' hashes, than
-  can differ between partners, so that partners agree on a whole part. Inverted
-  lists over the parts' contents bring them together. A set with so many empty
-  parts that this is not certain is cut again with other hashes.
+  can differ between partners, so that partners agree on several whole parts. Inverted
+  lists over the parts' contents bring them together. As one common part is enough, each
+  set leaves as many of its most frequent parts out as it can spare; all sets leave out by
+  one order, so partners keep a part in common. What many unrelated documents share
+  thus brings few together. A set with so many empty parts that a common one is not
+  certain is cut again with other hashes.
 
 The boundary is where listing subsets costs more than the lists. Sets that meet
 form cells, and each cell finds its links from the full sets. It takes one set
@@ -27,11 +30,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetdoc.llm.components import connected, link
-from fleetdoc.llm.storage import stored
+from fleetdoc.llm.components import connected
+from fleetdoc.llm.packing import packed, packed_schema, unpacked
+from fleetdoc.llm.storage import stored, text_bytes
 from fleetdoc.llm.words import SPACED, WordTable, gather, mix, pieces
 
 SHINGLE = 5
@@ -39,6 +43,12 @@ SHINGLE = 5
 LIST_COST = 3
 # Sets of a cell that one task compares with each other.
 CELL_ROWS = 8192
+# Stored bytes whose signatures meet in one task, and signatures that a task sends at a time.
+BUCKET_BYTES, SENT_SIGNATURES = 2 << 20, 2_000_000
+# Documents from which very frequent signatures are learned, and their least number there.
+SAMPLE_DOCS, OFTEN = 10_000, 20
+# Sets of cells that every task may receive a list of, to pick their texts without a shuffle.
+BROADCAST_SETS = 500_000
 
 
 def shared(a: int, b: int) -> int:
@@ -92,15 +102,16 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def set_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One number per set, equal for equal sets."""
+    """One even number per set, equal for equal sets."""
     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(77)))])
-    return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+    return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64) & ~1
 
 
 def _cut(hashes: np.ndarray, first: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut sorted sets into the parts of a size class; tell which may miss a partner.
+    """Cut sorted sets into the parts of a size class.
 
-    Returns the sets and signatures of all parts that are not empty.
+    Returns the sets and signatures of all parts that are not empty, and how many parts each
+    set can spare: one more is still common to it and any partner. Below 0, it may miss one.
     """
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -111,11 +122,15 @@ def _cut(hashes: np.ndarray, first: np.ndarray, level: np.ndarray) -> tuple[np.n
     signatures = mix(np.add.reduceat(mix(hashes), starts) ^ mix(part[starts] + (level[held] << 40).astype(np.uint64)))
     largest = np.minimum(sizes * 5 // 4, _CLASSES[level + 1] - 1)
     differ = (sizes + np.maximum(largest, sizes)) // 9
-    return held, signatures, np.bincount(held, minlength=len(sizes)) <= differ
+    return held, signatures, np.bincount(held, minlength=len(sizes)) - differ - 1
 
 
-def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sets and signatures such that linked sets have one in common."""
+def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sets and signatures such that linked sets have some in common.
+
+    Also returns for which of two size classes each is (0 or 1), and how many signatures of
+    its set and class can be spared.
+    """
     sizes = np.diff(first)
     own = np.searchsorted(_CLASSES, sizes, "right") - 1
     out = []
@@ -126,90 +141,116 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
             continue
         rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in use])
         own_hashes, starts = hashes[rows], np.concatenate([[0], np.cumsum(sizes[use])])
-        held, found, unsure = _cut(own_hashes, starts, own[use] + step)
-        out.append((use[held], found))
-        for i in np.flatnonzero(unsure):
+        held, found, spare = _cut(own_hashes, starts, own[use] + step)
+        out.append((use[held], found, step, np.maximum(spare, 0)[held]))
+        for i in np.flatnonzero(spare < 0):
             one = own_hashes[starts[i]:starts[i + 1]]
             for turn in range(1, 40):
                 other = np.sort(mix(one + np.uint64(turn)))
                 _, found, still = _cut(other, np.array([0, len(one)]), own[use[i:i + 1]] + step)
-                out.append((np.full(len(found), use[i]), found ^ mix(np.uint64([turn]))))
-                if not still[0]:
+                out.append((np.full(len(found), use[i]), found ^ mix(np.uint64([turn])), step, np.zeros(len(found), np.int64)))
+                if still[0] >= 0:
                     break
             else:  # single shingles are always enough
-                out.append((np.full(len(one), use[i]), mix(one)))
+                out.append((np.full(len(one), use[i]), mix(one), step, np.zeros(len(one), np.int64)))
     for i in np.flatnonzero((sizes > 0) & (sizes <= SMALL)):
         one, size = hashes[first[i]:first[i + 1]], int(sizes[i])
         for other in _partners(size):
             if other <= SMALL and shared(size, other) <= min(size, other):
                 subsets = np.array(list(combinations(one, shared(size, other))), dtype=np.uint64)
                 tag = np.uint64(min(size, other) * 1000 + max(size, other))
-                out.append((np.full(len(subsets), i), mix(mix(subsets).sum(axis=1) ^ mix(tag + np.uint64([0])))))
+                out.append((np.full(len(subsets), i), mix(mix(subsets).sum(axis=1) ^ mix(tag + np.uint64([0]))), 0,
+                            np.zeros(len(subsets), np.int64)))
     if not out:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate([x for x, _ in out]), np.concatenate([x for _, x in out])
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    steps = np.repeat([step for _, _, step, _ in out], [len(rows) for rows, *_ in out])
+    return np.concatenate([x[0] for x in out]), np.concatenate([x[1] for x in out]), steps, np.concatenate([x[3] for x in out])
+
+
+_SENT = [("signature", "u4"), ("set", "i8"), ("spare", "u2")]
+_LISTED = "set bigint, signature bigint, sets int, spare int"
+
 
+def _own_signatures(batches):
+    """Signatures of each piece of text with their sets (an odd number for the second class) and what can be spared."""
+    for _, data, bounds in pieces(batches, "text"):
+        hashes, first = shingle_sets(data, bounds)
+        rows, found, step, spare = signatures(hashes, first)
+        yield found, set_keys(hashes, first)[rows] + step, np.minimum(spare, 65535)
 
-def _chains(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by signature; also mark entries that repeat the signature before them."""
-    order = np.argsort(signature)
-    signature = signature[order]
-    return signature, node[order], np.concatenate([[False], signature[1:] == signature[:-1]])[:len(order)]
 
+def _often(docs: DataFrame) -> np.ndarray:
+    """Signatures that many documents of a bounded sample share, sorted."""
+    share = docs.count() // SAMPLE_DOCS + 1
 
-def _pairs(node: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
-    at = np.flatnonzero(again)
-    ids, roots = link(node[at], node[at - 1]) if len(at) else (node[:0], node[:0])
-    keep = ids != roots
-    return pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(roots[keep])], ["a", "b"])
+    def sample(batches):
+        for found, sets, _ in _own_signatures(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(sets)], ["signature", "set"])
+
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(share))
+    chosen = docs.select("text", number.alias("number")).where("number = 0").select("text")
+    common = chosen.mapInArrow(sample, "signature bigint, set bigint").distinct().groupBy("signature").count().where(
+        F.col("count") >= OFTEN).select("signature").toArrow()
+    return np.sort(common["signature"].to_numpy().view(np.uint64))
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
-    """Pairs of set keys that hold all sets with a common signature together."""
-    buckets = 1 << (2 * docs.rdd.getNumPartitions() - 1).bit_length()
-    shift = np.uint64(64 - (buckets.bit_length() - 1))
+    """Pairs of sets and signatures that hold all sets with a common signature together.
+
+    Each set keeps just so many of its signatures, the rarest ones, that a partner has one of them.
+    """
+    buckets = 1 << (text_bytes(docs, "text") // BUCKET_BYTES).bit_length()
+    shift = np.uint64(65 - buckets.bit_length())
+    often = docs.sparkSession.sparkContext.broadcast(_often(docs))
 
     def emit(batches):
         held, size = [], 0
-        for _, data, bounds in pieces(batches, "text"):
-            hashes, first = shingle_sets(data, bounds)
-            rows, found = signatures(hashes, first)
-            held.append((found, set_keys(hashes, first)[rows]))
-            size += len(rows)
-            if size > 4_000_000:
+        for part in _own_signatures(batches):
+            held.append(part)
+            size += len(part[0])
+            if size > SENT_SIGNATURES:
                 yield from flush(held)
                 held, size = [], 0
         if size:
             yield from flush(held)
 
     def flush(held):
-        signature, node, again = _chains(*(np.concatenate(x) for x in zip(*held, strict=True)))
-        pairs = _pairs(node, again)
-        # Later tasks need each signature once; the pairs made here tell the rest.
-        # Beside the bucket, 32 bits of a signature do: the cells sort out the
-        # few sets that meet by chance.
-        signature, node = signature[~again], node[~again]
-        cuts = np.searchsorted(signature, np.arange(1, buckets, dtype=np.uint64) << shift)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(buckets + 1, dtype=np.int32) - 1),
-             pa.array([pairs.column(0).to_numpy().tobytes(), *(x.astype(np.uint32).tobytes() for x in np.split(signature, cuts))],
-                      pa.binary()),
-             pa.array([pairs.column(1).to_numpy().tobytes(), *(x.tobytes() for x in np.split(node, cuts))], pa.binary())],
-            ["bucket", "signatures", "nodes"])
+        signature, sets, spare = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.lexsort((sets, signature))
+        signature, sets, spare = signature[order], sets[order], spare[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (signature[1:] != signature[:-1]) | (sets[1:] != sets[:-1])
+        signature, found = signature[new], np.empty(new.sum(), dtype=_SENT)
+        found["signature"], found["set"], found["spare"] = signature, sets[new], spare[new]
+        # Beside the bucket, 32 bits of a signature do: the cells sort out the few sets that meet by chance.
+        bucket = (signature >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(signature), np.int64)
+        known = often.value[np.minimum(np.searchsorted(often.value, signature), len(often.value) - 1)] == signature if len(
+            often.value) else np.zeros(len(signature), dtype=bool)
+        # The list of a very frequent one is long; its number is not needed to leave it out first.
+        yield packed(found[~known], bucket[~known])
+        yield packed(found[known], -1 - bucket[known])
 
     def meet(table):
-        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), dtype=np.int64)
-        if table["bucket"][0].as_py() < 0:
-            ids, roots = link(np.frombuffer(b"".join(table["signatures"].to_pylist()), dtype=np.int64), nodes)
-            return pa.table({"a": ids, "b": roots})
-        found = np.frombuffer(b"".join(table["signatures"].to_pylist()), dtype=np.uint32)
-        _, nodes, again = _chains(found, nodes)
-        return pa.Table.from_batches([_pairs(nodes, again)])
-
-    packed = docs.select("text").mapInArrow(emit, "bucket int, signatures binary, nodes binary")
-    # Pairs already made (bucket -1) are spread over tasks by their content.
-    return packed.groupBy("bucket", F.when(F.col("bucket") < 0, F.xxhash64("nodes") % buckets)).applyInArrow(
-        meet, "a bigint, b bigint")
+        found, bucket = unpacked(table, _SENT), table["bucket"][0].as_py()
+        if bucket >= 0:
+            found = found[np.lexsort((found["set"], found["signature"]))]
+            new = np.ones(len(found), dtype=bool)
+            new[1:] = (found["signature"][1:] != found["signature"][:-1]) | (found["set"][1:] != found["set"][:-1])
+            found = found[new]
+            begins = np.flatnonzero(np.diff(found["signature"].astype(np.int64), prepend=-1))
+            sets = np.repeat(np.diff(np.append(begins, len(found))), np.diff(np.append(begins, len(found))))
+            found, sets = found[sets > 1], sets[sets > 1]
+        else:
+            sets = np.full(len(found), (1 << 31) - 1)
+        place = bucket if bucket >= 0 else -1 - bucket
+        name = mix(found["signature"].astype(np.uint64) + np.uint64(place << 32)).view(np.int64) | 1
+        return pa.table({"set": found["set"], "signature": name, "sets": sets.astype(np.int32), "spare": found["spare"].astype(np.int32)})
+
+    lists = docs.select("text").mapInArrow(emit, packed_schema(_SENT)).groupBy("bucket").applyInArrow(meet, _LISTED)
+    order = Window.partitionBy("set").orderBy(F.desc("sets"), "signature")
+    kept = lists.withColumn("place", F.row_number().over(order)).where("place > spare")
+    # Sets have even numbers and signatures odd ones.
+    return kept.select(F.col("set").bitwiseAND(F.lit(~1)).alias("set"), "signature")
 
 
 def _cell_links(table: pa.Table) -> pa.Table:
@@ -255,9 +296,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     sets = stored(docs.mapInArrow(measure, "doc bigint, n bigint, key bigint"), "shingle-sets")
     cells = connected(_meetings(docs))
-    # One document of each distinct set brings the set to its cell.
+    # One document of each distinct set brings the set to its cell, if others are there.
     chosen = sets.where("doc IS NOT NULL AND n > 0").groupBy("key").agg(F.min("doc").alias("doc")).join(
         cells, F.col("key") == F.col("id")).select("doc", "key", F.col("component").alias("cell"))
+    several = chosen.groupBy("cell").count().where("count > 1").select("cell")
+    chosen = stored(chosen.join(several, "cell").select("doc", "key", "cell"), "chosen-sets")
+    if chosen.count() <= BROADCAST_SETS:
+        chosen = F.broadcast(chosen)
 
     def collect(batches):
         for rows, data, bounds in pieces(batches, "text"):

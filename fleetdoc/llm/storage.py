@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetdoc.session import scratch_path
 
@@ -19,6 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def plan_bytes(df: DataFrame) -> int:
-    """Bytes of the stored tables that ``df`` reads, as the optimizer sees them."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def text_bytes(df: DataFrame, text: str) -> int:
+    """Bytes of the stored table that ``df`` reads, or of its texts if it is not stored."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # The optimizer gives what it cannot know the largest size there is.
+    return size if size < 1 << 60 else df.agg(F.sum(F.octet_length(text))).first()[0] or 0
