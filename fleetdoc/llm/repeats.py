@@ -36,6 +36,8 @@ LENGTH, ANCHOR = 100, 32
 ARRAY_BYTES, TASK_BYTES = 1 << 15, 1 << 20
 # Stored bytes whose stretches meet in one task.
 BUCKET_BYTES = 2 << 20
+# Stretches that a task sends at a time.
+SENT_STRETCHES = 150_000
 _NO_ID = (1 << 63) - 1
 _FIELDS = [("anchor", "u8"), ("stretch", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "i4"), ("count", "i4")]
 
@@ -108,7 +110,7 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
             found["doc"], found["row"] = rows.column("doc").to_numpy()[at], rows.column("row").to_numpy()[at]
             held.append(found)
             size += len(found)
-            if size > 500_000:
+            if size > SENT_STRETCHES:
                 yield from flush(held)
                 held, size = [], 0
         if size:

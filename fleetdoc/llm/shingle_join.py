@@ -44,7 +44,7 @@ LIST_COST = 3
 # Sets of a cell that one task compares with each other.
 CELL_ROWS = 8192
 # Stored bytes whose signatures meet in one task, and signatures that a task sends at a time.
-BUCKET_BYTES, SENT_SIGNATURES = 2 << 20, 2_000_000
+BUCKET_BYTES, SENT_SIGNATURES = 2 << 20, 600_000
 # Documents from which very frequent signatures are learned, and their least number there.
 SAMPLE_DOCS, OFTEN = 10_000, 20
 # Sets of cells that every task may receive a list of, to pick their texts without a shuffle.
@@ -195,7 +195,7 @@ def _often(docs: DataFrame) -> np.ndarray:
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
-    """Pairs of sets and signatures that hold all sets with a common signature together.
+    """Pairs of sets that hold all sets with a common signature together.
 
     Each set keeps just so many of its signatures, the rarest ones, that a partner has one of them.
     """
@@ -243,14 +243,16 @@ def _meetings(docs: DataFrame) -> DataFrame:
         else:
             sets = np.full(len(found), (1 << 31) - 1)
         place = bucket if bucket >= 0 else -1 - bucket
-        name = mix(found["signature"].astype(np.uint64) + np.uint64(place << 32)).view(np.int64) | 1
+        name = mix(found["signature"].astype(np.uint64) + np.uint64(place << 32)).view(np.int64)
         return pa.table({"set": found["set"], "signature": name, "sets": sets.astype(np.int32), "spare": found["spare"].astype(np.int32)})
 
     lists = docs.select("text").mapInArrow(emit, packed_schema(_SENT)).groupBy("bucket").applyInArrow(meet, _LISTED)
     order = Window.partitionBy("set").orderBy(F.desc("sets"), "signature")
     kept = lists.withColumn("place", F.row_number().over(order)).where("place > spare")
-    # Sets have even numbers and signatures odd ones.
-    return kept.select(F.col("set").bitwiseAND(F.lit(~1)).alias("set"), "signature")
+    # The last bit told the size classes of a set apart.
+    kept = stored(kept.select(F.col("set").bitwiseAND(F.lit(~1)).alias("set"), "signature"), "signatures")
+    first = kept.groupBy("signature").agg(F.min("set").alias("first"))
+    return kept.join(first, "signature").where("set <> first").select("set", "first").distinct()
 
 
 def _cell_links(table: pa.Table) -> pa.Table:

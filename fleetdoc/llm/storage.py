@@ -8,15 +8,27 @@ from pyspark.sql import functions as F
 from fleetdoc.session import scratch_path
 
 
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     This cuts the lineage: a lost executor costs the tasks that read the
     table, not the work that made it. Unlike a checkpoint, the table has
-    sizes that the optimizer can plan with.
+    sizes that the optimizer can plan with. Meanwhile tasks exchange texts in small
+    batches, which both the JVM and its Python workers hold in memory.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(BATCH_SETTING, None)
+    conf.set(BATCH_SETTING, BATCH_SIZE)
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(BATCH_SETTING)
+        else:
+            conf.set(BATCH_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
