@@ -38,6 +38,8 @@ ARRAY_BYTES, TASK_BYTES = 1 << 15, 1 << 20
 BUCKET_BYTES = 2 << 20
 # Stretches that a task sends at a time.
 SENT_STRETCHES = 150_000
+# Text whose windows a task compares at a time.
+SPLIT_BYTES = 4 << 20
 _NO_ID = (1 << 63) - 1
 _FIELDS = [("anchor", "u8"), ("stretch", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "i4"), ("count", "i4")]
 
@@ -223,25 +225,40 @@ def _with_wanted(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """Windows of the given stretches that repeat an earlier one."""
+    """Windows of the given stretches that repeat an earlier one, as runs.
+
+    A task settles its own windows first and passes on one of each content.
+    """
 
     def split(batches):
-        for rows, data, bounds in pieces(batches, "text"):
+        for rows, data, bounds in pieces(batches, "text", SPLIT_BYTES):
             owner, begin, start, count, anchor = _wanted(rows, bounds)
             stretch = np.repeat(np.arange(len(count)), count)
             place = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-            at, owner = begin[stretch] + place, pa.array(owner[stretch])
+            at = begin[stretch] + place
+            doc, row = (rows.column(x).to_numpy()[owner[stretch]] for x in ("doc", "row"))
+            anchor, start = anchor[stretch], (start[stretch] + place).astype(np.int32)
             content = slice_hashes(byte_hashes(data), at, at + length).view(np.int64)
+            order = np.lexsort((start, row, doc, content, anchor))
+            again = np.zeros(len(order), dtype=bool)
+            again[order[1:]] = (content[order[1:]] == content[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+            new = again & ~(np.concatenate([[False], again[:-1]])[:len(again)] & (place > 0))
+            runs, first = np.flatnonzero(new), np.flatnonzero(~again)
+            sizes = np.bincount(np.cumsum(new)[again] - 1, minlength=len(runs))
+            out = np.concatenate([runs, first])
+            known = np.arange(len(out)) < len(runs)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[stretch]), pa.array(content), rows.column("doc").take(owner), rows.column("row").take(owner),
-                 pa.array((start[stretch] + place).astype(np.int32))], ["anchor", "content", "doc", "row", "start"])
+                [pa.array(anchor[out]), pa.array(content[out], mask=known), pa.array(doc[out]), pa.array(row[out]), pa.array(start[out]),
+                 pa.array(np.concatenate([sizes, np.ones(len(first), np.int64)]), pa.int32())],
+                ["anchor", "content", "doc", "row", "start", "count"])
 
     windows = stored(_with_wanted(docs, found).mapInArrow(
-        split, "anchor bigint, content bigint, doc bigint, row bigint, start int"), "windows")
-    earliest = windows.groupBy("anchor", "content").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
+        split, "anchor bigint, content bigint, doc bigint, row bigint, start int, count int"), "windows")
+    first = windows.where("content IS NOT NULL")
+    earliest = first.groupBy("anchor", "content").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
     # Places are unique, so a window that very many documents share weighs on no task.
-    return windows.join(earliest.select("first.row", "first.start"), ["row", "start"], "left_anti").select(
-        "row", "start", F.lit(1).alias("count"))
+    later = first.join(earliest.select("first.row", "first.start"), ["row", "start"], "left_anti")
+    return later.union(windows.where("content IS NULL").select(later.columns)).select("row", "start", "count")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
