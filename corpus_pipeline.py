@@ -20,11 +20,17 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with numbered columns, which clash with none that a stage adds, and the name of the text."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns)))), f"c{docs.columns.index('text')}"
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model learned from ``labels`` finds toxic or poor."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    graded = queries.model_grades(docs, labels)
-    return graded.where(F.col("top_probability") >= grading.KEEP_PROBABILITY).select(docs.columns)
+    rows, text = _numbered(docs)
+    graded = grading.grade_documents(rows, queries.learn_grades(docs, labels), text)
+    return graded.where(F.col("top_probability") >= grading.KEEP_PROBABILITY).select(rows.columns).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +38,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     Rows are told apart by their position, so repeated ids do no harm.
     """
-    rows = docs.withColumn("_position", F.monotonically_increasing_id())
-    groups = shingle_join.similar_documents(rows, "_position")
-    others = groups.where("_position <> component_id").select("_position")
-    return rows.join(others, "_position", "left_anti").select(docs.columns)
+    plain, text = _numbered(docs)
+    rows = plain.withColumn("position", F.monotonically_increasing_id())
+    groups = shingle_join.similar_documents(rows, "position", text)
+    others = groups.where("position <> component_id").select("position")
+    return rows.join(others, "position", "left_anti").select(plain.columns).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

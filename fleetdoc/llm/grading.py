@@ -6,7 +6,9 @@ weight per hash value is shared by all grades; ordered thresholds t1 < t2 < ...
 cut the resulting score: P(grade >= k) = sigmoid(score - t_k). Documents are
 selected by the probability of the highest grade or by their expected grade.
 
-A text without words gets the score 0. Repeated documents get equal grades.
+A null text, or one without words, gets the score 0. Repeated documents get equal grades.
+Ratings without a document, and missing ones, teach nothing. Without any rated document there
+is an even chance for the highest of two grades, so nothing is rejected.
 """
 
 from __future__ import annotations
@@ -135,7 +137,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, grade: Column, doc_id: str =
     model = rated.mapInArrow(extract, "columns array<int>, values array<float>, grade int").repartition(
         1).mapInArrow(_train, "weights array<double>, thresholds array<double>").first()
     if model is None:
-        raise ValueError("no rated documents to learn from")
+        return np.zeros(BUCKETS), np.zeros(1)
     return np.array(model[0]), np.array(model[1])
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.llm import decontaminate, grading, language_model, licenses, passages, repeats, search, shards, shingle_join, tokenizer, vectors, warc
+from fleetdoc.llm import (decontaminate, grading, language_model, licenses, passages, repeats, search, shards, shingle_join,
+                          tokenizer, vectors, warc)
 from fleetdoc.session import scratch_path
 
 
@@ -55,15 +57,16 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score_documents(_table(spark, tables_dir, "documents"), seventh != 2)
 
 
-def model_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with grades learned from ratings: 0 toxic, 1 poor, 2 good."""
+def learn_grades(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A model of the ratings in ``labels``: 0 toxic, 1 poor, 2 good."""
     grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
-    return grading.grade_documents(docs, grading.fit_grades(docs, labels, grade))
+    return grading.fit_grades(docs, labels, grade)
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to keep."""
-    graded = model_grades(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    docs = _table(spark, tables_dir, "documents")
+    graded = grading.grade_documents(docs, learn_grades(docs, _table(spark, tables_dir, "labels")))
     return graded.select("doc_id", "expected_grade", "top_probability",
                          (F.col("top_probability") >= grading.KEEP_PROBABILITY).alias("kept"))
 

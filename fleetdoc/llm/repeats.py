@@ -321,7 +321,10 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
 
     A character of which a cut leaves only some bytes goes as a whole.
     """
-    found, columns = remove_repeats(docs, doc_id, text, length), docs.columns
+    # Columns go by number, as the input may have any names.
+    columns = [f"column{i}" for i in range(len(docs.columns))]
+    ids, text = (columns[docs.columns.index(x)] for x in (doc_id, text))
+    found = remove_repeats(docs.toDF(*columns), ids, text, length)
 
     def decode(batches):
         for batch in batches:
@@ -332,7 +335,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(
                 columns)
 
-    return found.mapInArrow(decode, docs.schema)
+    return found.mapInArrow(decode, docs.toDF(*columns).schema).toDF(*docs.columns)
 
 
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
