@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from fleetdoc.llm.words import gather
 
 # Distinct words whose tokens a task keeps at hand.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 300_000
 
 
 def _byte_symbols() -> list[str]:
