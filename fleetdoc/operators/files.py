@@ -218,3 +218,52 @@ def orphan_file_io(file_io_stats: DataFrame, master_files: DataFrame,
                    .select(F.lit("UNKNOWN_DATABASE").alias("kind"), *FILE_KEY,
                            F.lit(None).cast("long").alias("captures")))
     return unknown_files.unionByName(unknown_dbs)
+
+
+def _model_periods(server_databases: DataFrame) -> DataFrame:
+    """Per database, its periods under one recovery model, where it had more than one.
+
+    ``first_at`` and ``last_at`` are the captures at the period's ends; ``since`` and ``until`` are
+    the same, but open before the first and after the last period.
+    """
+    captures = server_databases.where("recovery_model_desc IS NOT NULL").groupBy(*DB_KEY, "captured_at").agg(
+        F.min("recovery_model_desc").alias("model"))
+    in_order = Window.partitionBy(*DB_KEY).orderBy("captured_at")
+    changed = F.coalesce((F.col("model") != F.lag("model").over(in_order)).cast("int"), F.lit(0))
+    periods = (captures.withColumn("changed", changed).withColumn("period", F.sum("changed").over(in_order))
+               .groupBy(*DB_KEY, "period", "model").agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at")))
+    last = F.max("period").over(Window.partitionBy(*DB_KEY))
+    return periods.withColumn("last", last).where("last > 0").select(
+        *DB_KEY, "period", "model", "first_at", "last_at", F.when(F.col("period") > 0, F.col("first_at")).alias("since"),
+        F.when(F.col("period") < F.col("last"), F.col("last_at")).alias("until"))
+
+
+def recovery_change_effect(server_databases: DataFrame, master_files: DataFrame, file_io_stats: DataFrame) -> DataFrame:
+    """Size and write latency of a database's log before and after each change of its recovery model.
+
+    A period under one model is the time after one change and the time before the next, so
+    each is measured once. The time between the two captures around a change belongs to
+    neither side. Only log files of databases with a change are read further.
+    """
+    periods = _model_periods(server_databases)
+    logs = (master_files.where("type_desc = 'LOG'").select(*FILE_KEY).distinct()
+            .join(periods.select(*DB_KEY), list(DB_KEY), "left_semi"))
+    io = file_io_stats.join(logs, list(FILE_KEY), "left_semi")
+    key = [*DB_KEY, "period"]
+
+    def within(df: DataFrame, start: str, end: str) -> DataFrame:
+        inside = ((F.col("since").isNull() | (F.col(start) >= F.col("since")))
+                  & (F.col("until").isNull() | (F.col(end) <= F.col("until"))))
+        return df.join(periods.select(*key, "since", "until"), list(DB_KEY)).where(inside)
+
+    sizes = (within(io, "captured_at", "captured_at").groupBy(*key, "file_id")
+             .agg(F.max_by("size_on_disk_bytes", "captured_at").alias("bytes")).groupBy(*key).agg(F.sum("bytes").alias("log_bytes")))
+    writes = within(file_io_deltas(io), "interval_start", "interval_end").groupBy(*key).agg(
+        F.try_divide(F.sum("write_stall_ms"), F.sum("writes")).alias("write_ms"))
+    measured = periods.join(sizes, key, "left").join(writes, key, "left")
+    before = F.lag(F.struct("model", "last_at", "log_bytes", "write_ms")).over(Window.partitionBy(*DB_KEY).orderBy("period"))
+    return measured.withColumn("before", before).where("period > 0").select(
+        *DB_KEY, F.col("first_at").alias("captured_at"), F.col("before.last_at").alias("previous_captured_at"),
+        F.col("before.model").alias("old_model"), F.col("model").alias("new_model"),
+        F.col("before.log_bytes").alias("log_bytes_before"), F.col("log_bytes").alias("log_bytes_after"),
+        F.col("before.write_ms").alias("write_ms_before"), F.col("write_ms").alias("write_ms_after"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetdoc.functions.documents import plan_operators
+
 QUERY_KEY = ("instance_id", "database_id", "query_id")
 
 
@@ -50,6 +52,26 @@ def plan_regressions(store_queries: DataFrame, store_plans: DataFrame,
                     "worst_plan_id", "worst_avg_duration", "ratio", "regressed"))
 
 
+def plan_regression_operators(store_queries: DataFrame, store_plans: DataFrame, ratio: float = 2) -> DataFrame:
+    """Operators that the slowest plan of a regressed query has more or less often than its fastest.
+
+    Only those two plans of each query are read. A query with a plan that is not well-formed
+    XML gives one row without operator and counts.
+    """
+    query = [*QUERY_KEY, "best_plan_id", "worst_plan_id"]
+    sides = F.inline(F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"{s}_plan_id").alias("plan_id")) for s in ("best", "worst")]))
+    plans = (plan_regressions(store_queries, store_plans, ratio).select(*query, sides)
+             .join(store_plans.select(*QUERY_KEY, "plan_id", "query_plan"), [*QUERY_KEY, "plan_id"])
+             .select(*query, "side", plan_operators(F.col("query_plan")).alias("operators")))
+    both = plans.groupBy(*query).agg(*[F.any_value(F.when(F.col("side") == s, F.col("operators")), F.lit(True)).alias(s)
+                                       for s in ("best", "worst")])
+    readable = F.col("best").isNotNull() & F.col("worst").isNotNull()
+    names = F.when(readable, F.array_union(F.map_keys("best"), F.map_keys("worst"))).otherwise(F.array(F.lit(None).cast("string")))
+    count = lambda s: F.when(readable, F.coalesce(F.try_element_at(s, F.col("operator")), F.lit(0))).alias(f"{s}_count")
+    return (both.withColumn("operator", F.explode(names)).select(*query, "operator", count("best"), count("worst"))
+            .where("operator IS NULL OR best_count <> worst_count"))
+
+
 def plan_count_per_query(store_plans: DataFrame) -> DataFrame:
     """Plans per query with their spread of executions and duration."""
     return store_plans.groupBy(*QUERY_KEY).agg(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdoc.operators import databases, generate
+from fleetdoc.operators import archive, databases, generate
 from fleetdoc.session import scratch_path
 from fleetdoc.sources.tables import write_table
 from fleetdoc.sources.telemetry import read_relation
@@ -65,3 +65,10 @@ def synthetic_rows(spark: SparkSession, tables_dir: str, path: str | None = None
     instances = inventory.select("instance_id").distinct().count()
     return generate.fill_test_table(generate.instance_rows(inventory, n, seed), path or scratch_path(spark, "synthetic_rows"),
                                     instances * n)
+
+
+def database_archive(spark: SparkSession, tables_dir: str, base: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """A compressed copy of every online user database, compared with the exports."""
+    relations = {r: read_relation(spark, tables_dir, r) for r in archive.DATABASE_COLUMN}
+    return archive.database_archive(relations, base or scratch_path(spark, "database_archive"),
+                                    as_of or latest_capture_time(relations["server_databases"]))

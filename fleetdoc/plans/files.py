@@ -81,3 +81,9 @@ def folder_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File latency by the folder that holds the files, to find a slow disk or mount."""
     return files.folder_latency(read_relation(spark, tables_dir, "file_io_stats"),
                                 read_relation(spark, tables_dir, "master_files"))
+
+
+def recovery_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log size and write latency before and after each change of a recovery model."""
+    return files.recovery_change_effect(*[read_relation(spark, tables_dir, r)
+                                          for r in ("server_databases", "master_files", "file_io_stats")])

@@ -26,6 +26,11 @@ def plan_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return querystore.plan_regressions(_q(spark, tables_dir), _p(spark, tables_dir))
 
 
+def plan_regression_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operators that tell the slow plan of a regressed query from its fast one."""
+    return querystore.plan_regression_operators(_q(spark, tables_dir), _p(spark, tables_dir))
+
+
 def plan_count_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plans per query with their spread of executions and duration."""
     return querystore.plan_count_per_query(_p(spark, tables_dir))

@@ -46,6 +46,7 @@ JOBS = {
     "daily_activity": activity.daily_activity,
     "bottleneck_culprits": activity.bottleneck_culprits,
     "statement_regressions": statements.statement_regressions,
+    "table_workload": statements.table_workload,
     # Feed audits
     "instance_restarts": audits.instance_restarts,
     "capture_completeness": audits.capture_completeness,
@@ -53,6 +54,7 @@ JOBS = {
     "duplicate_export_audit": audits.duplicate_export_audit,
     # Files and databases
     "folder_latency": files.folder_latency,
+    "recovery_change_effect": files.recovery_change_effect,
     "database_size_rollup": files.database_size_rollup,
     "file_growth_trend": files.file_growth_trend,
     "days_until_file_full": files.days_until_file_full,
@@ -72,6 +74,7 @@ JOBS = {
     "fleet_missing_index_patterns": indexes.fleet_missing_index_patterns,
     # Query store
     "plan_regressions": querystore.plan_regressions,
+    "plan_regression_operators": querystore.plan_regression_operators,
     "plan_count_per_query": querystore.plan_count_per_query,
     "forced_plan_audit": querystore.forced_plan_audit,
     "orphan_plans": querystore.orphan_plans,
@@ -88,6 +91,7 @@ JOBS = {
     "table_rebuild": tables.table_rebuild,
     "table_compact": tables.table_compact,
     "table_snapshot": tables.table_snapshot,
+    "database_archive": databases.database_archive,
     "table_maintain": tables.table_maintain,
     # Models and summaries
     "instance_wait_clusters": models.instance_wait_clusters,

@@ -108,9 +108,13 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def snapshot_stamp(as_of: dt.datetime) -> str:
+    return as_of.strftime("%Y-%m-%d_%H-%M-%S")
+
+
 def snapshot_name(name: str, label: str, as_of: dt.datetime) -> str:
     """``<name>_<label>_<yyyy-MM-dd_HH-mm-ss>``."""
-    return f"{name}_{label}_{as_of.strftime('%Y-%m-%d_%H-%M-%S')}"
+    return f"{name}_{label}_{snapshot_stamp(as_of)}"
 
 
 def _rename(fs, source, target) -> None:
@@ -134,6 +138,21 @@ def finish_replacing(spark: SparkSession, path: str) -> None:
         _rename(fs, hadoop_fs(spark, waiting)[1], target)
 
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Move the folder ``written`` to ``path``; what was there moves to ``_replaced`` beside it."""
+    fs, target = hadoop_fs(spark, path)
+    if fs.exists(target):
+        _rename(fs, target, hadoop_fs(spark, f"{_beside(path, 'replaced')}/{run_stamp()}")[1])
+    _rename(fs, hadoop_fs(spark, written)[1], target)
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of ``column`` that a table partitioned by it first has folders for."""
+    fs, jpath = hadoop_fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+
 def replace_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Make ``path`` hold exactly ``df`` and return the table read back.
 
@@ -145,11 +164,7 @@ def replace_table(df: DataFrame, path: str, compression: str = "snappy") -> Data
     spark = df.sparkSession
     finish_replacing(spark, path)
     check_destination(df, path)
-    written = write_version(df, _beside(path, "incoming"), compression)
-    fs, target = hadoop_fs(spark, path)
-    if fs.exists(target):
-        _rename(fs, target, hadoop_fs(spark, f"{_beside(path, 'replaced')}/{run_stamp()}")[1])
-    _rename(fs, hadoop_fs(spark, written)[1], target)
+    put_in_place(spark, write_version(df, _beside(path, "incoming"), compression), path)
     return spark.read.parquet(path)
 
 
