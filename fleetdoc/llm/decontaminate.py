@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetdoc.llm.storage import on_batches
 from fleetdoc.llm.words import ALPHANUMERIC, WordTable, pieces, utf8
 
 WINDOW = 10
@@ -141,7 +142,7 @@ def _marked(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_tex
                      pa.array([sorted(x) for x in holders], pa.list_(pa.string()))],
                     names=[*names, "n_words", "spans", "items"])
 
-        found = found.mapInArrow(scan, schema)
+        found = found.mapInArrow(on_batches(scan), schema)
     return found
 
 
@@ -182,4 +183,4 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_
             kept[at] = pa.array(texts, rows.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(kept, names=columns)
 
-    return marked.mapInArrow(clean, docs.schema)
+    return marked.mapInArrow(on_batches(clean), docs.schema)

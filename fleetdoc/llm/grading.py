@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetdoc.llm.storage import on_batches
 from fleetdoc.llm.words import ALPHANUMERIC, SPACED, WordTable, byte_hashes, mix, pieces, slice_hashes
 
 BUCKETS = 1 << 18
@@ -160,4 +161,4 @@ def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text:
 
     schema = T.StructType([*docs.schema, T.StructField("expected_grade", T.DoubleType()),
                            T.StructField("top_probability", T.DoubleType())])
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(on_batches(score), schema)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetdoc.llm.packing import aside, packed, packed_schema, unpacked
-from fleetdoc.llm.storage import stored, text_bytes
+from fleetdoc.llm.storage import on_batches, on_table, stored, text_bytes
 from fleetdoc.llm.suffixes import suffix_array
 from fleetdoc.llm.words import byte_hashes, pieces, running_hashes, slice_hashes
 
@@ -135,7 +135,7 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
         several = mixed[1:] | mixed[:-1]
         return pa.Table.from_batches([_rows(again, False), _rows(first[several], True, often[several])])
 
-    return docs.mapInArrow(emit, packed_schema(_FIELDS)).groupBy("bucket").applyInArrow(meet, _FOUND)
+    return docs.mapInArrow(on_batches(emit), packed_schema(_FIELDS)).groupBy("bucket").applyInArrow(on_table(meet), _FOUND)
 
 
 def _earlier(texts: list[bytes], order: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
@@ -253,7 +253,7 @@ def _repeated_windows(docs: DataFrame, found: DataFrame, length: int) -> DataFra
                 ["anchor", "content", "doc", "row", "start", "count"])
 
     windows = stored(_with_wanted(docs, found).mapInArrow(
-        split, "anchor bigint, content bigint, doc bigint, row bigint, start int, count int"), "windows")
+        on_batches(split), "anchor bigint, content bigint, doc bigint, row bigint, start int, count int"), "windows")
     first = windows.where("content IS NOT NULL")
     earliest = first.groupBy("anchor", "content").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
     # Places are unique, so a window that very many documents share weighs on no task.
@@ -288,9 +288,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     size = open_ones.agg(F.sum(F.col("count") + length)).first()[0] or 0
     tasks = size // TASK_BYTES + 1
     repeated = _with_wanted(plain, open_ones).mapInArrow(
-        fetch, "anchor bigint, doc bigint, row bigint, start int, count int, text binary").groupBy(
+        on_batches(fetch), "anchor bigint, doc bigint, row bigint, start int, count int, text binary").groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(
-        lambda table: _search(table, length), "row bigint, start int, count int")
+        on_table(lambda table: _search(table, length)), "row bigint, start int, count int")
     often = found.where("often")
     if not often.isEmpty():
         repeated = repeated.union(_repeated_windows(plain, often, length))
@@ -312,7 +312,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     schema = T.StructType([*numbered.drop("row").schema,
                            *T.StructType.fromDDL("removed array<struct<start:bigint,end:bigint>>, kept binary")])
-    return numbered.join(spans, "row", "left").select(*names, "spans").mapInArrow(remove, schema).toDF(
+    return numbered.join(spans, "row", "left").select(*names, "spans").mapInArrow(on_batches(remove), schema).toDF(
         *docs.columns, "removed", "kept")
 
 

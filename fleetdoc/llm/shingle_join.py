@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from fleetdoc.llm.components import connected
 from fleetdoc.llm.packing import packed, packed_schema, unpacked
-from fleetdoc.llm.storage import stored, text_bytes
+from fleetdoc.llm.storage import on_batches, on_table, stored, text_bytes
 from fleetdoc.llm.words import SPACED, WordTable, gather, mix, pieces
 
 SHINGLE = 5
@@ -246,7 +246,8 @@ def _meetings(docs: DataFrame) -> DataFrame:
         name = mix(found["signature"].astype(np.uint64) + np.uint64(place << 32)).view(np.int64)
         return pa.table({"set": found["set"], "signature": name, "sets": sets.astype(np.int32), "spare": found["spare"].astype(np.int32)})
 
-    lists = docs.select("text").mapInArrow(emit, packed_schema(_SENT)).groupBy("bucket").applyInArrow(meet, _LISTED)
+    lists = docs.select("text").mapInArrow(on_batches(emit), packed_schema(_SENT)).groupBy("bucket").applyInArrow(
+        on_table(meet), _LISTED)
     order = Window.partitionBy("set").orderBy(F.desc("sets"), "signature")
     kept = lists.withColumn("place", F.row_number().over(order)).where("place > spare")
     # The last bit told the size classes of a set apart.
@@ -296,7 +297,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc"), pa.array(np.diff(first)), pa.array(set_keys(hashes, first))], ["doc", "n", "key"])
 
-    sets = stored(docs.mapInArrow(measure, "doc bigint, n bigint, key bigint"), "shingle-sets")
+    sets = stored(docs.mapInArrow(on_batches(measure), "doc bigint, n bigint, key bigint"), "shingle-sets")
     cells = connected(_meetings(docs))
     # One document of each distinct set brings the set to its cell, if others are there.
     chosen = sets.where("doc IS NOT NULL AND n > 0").groupBy("key").agg(F.min("doc").alias("doc")).join(
@@ -315,7 +316,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                                              ["cell", "key", "shingles"]).filter(same)
 
     members = stored(docs.join(chosen, "doc").select("text", "key", "cell").mapInArrow(
-        collect, "cell bigint, key bigint, shingles binary"), "cells")
+        on_batches(collect), "cell bigint, key bigint, shingles binary"), "cells")
     # A large cell is divided; each pair of its blocks is a task.
     blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
     spread = members.join(blocks, "cell").withColumn("own", F.expr("cast(pmod(xxhash64(key), blocks) AS int)")).withColumn(

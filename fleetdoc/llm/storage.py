@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +41,35 @@ def text_bytes(df: DataFrame, text: str) -> int:
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     # The optimizer gives what it cannot know the largest size there is.
     return size if size < 1 << 60 else df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+
+
+def _give_back() -> None:
+    """Return free memory to the system, which allocators otherwise keep for later."""
+    pa.default_memory_pool().release_unused()
+    # Only some C libraries have this call.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def on_batches(task: Callable) -> Callable:
+    """``task`` for ``mapInArrow``, leaving no memory behind.
+
+    Python workers outlive their tasks, and those of several stages wait side by side.
+    """
+    def run(batches):
+        yield from task(batches)
+        _give_back()
+
+    return run
+
+
+def on_table(task: Callable) -> Callable:
+    """``task`` for ``applyInArrow``, leaving no memory behind."""
+    def run(table):
+        try:
+            return task(table)
+        finally:
+            _give_back()
+
+    return run

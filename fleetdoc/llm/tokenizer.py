@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from fleetdoc.llm.storage import on_batches
 from fleetdoc.llm.words import gather
 
 # Distinct words whose tokens a task keeps at hand.
@@ -59,8 +60,8 @@ class Encoder:
         self._split = regex.compile("|".join(f"({regex.escape(x)})" for x in sorted(self._special, key=len)[::-1])
                                     or r"(?!)")
         end, symbols = model["end_of_word_suffix"], _byte_symbols()
-        self._inner = np.array([vocab[x] for x in symbols], dtype=np.int64)
-        self._last = np.array([vocab[x + end] for x in symbols], dtype=np.int64)
+        self._inner = np.array([vocab[x] for x in symbols], dtype=np.int32)
+        self._last = np.array([vocab[x + end] for x in symbols], dtype=np.int32)
         pairs = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], dtype=np.int64)
         self._results = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
@@ -70,7 +71,7 @@ class Encoder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of symbols, -1 where they never merge."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         place = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[place] == keys, self._ranks[place], -1)
 
@@ -83,10 +84,10 @@ class Encoder:
         symbols[ends - 1] = self._last[data[ends - 1]]
         # Symbols are linked both ways inside their word; -1 ends it. The extra
         # cell takes what is written past an end.
-        after, before = np.arange(1, len(data) + 2), np.arange(-1, len(data))
+        after, before = np.arange(1, len(data) + 2, dtype=np.int32), np.arange(-1, len(data), dtype=np.int32)
         after[ends - 1] = -1
         before[ends - lengths] = -1
-        symbols = np.append(symbols, -1)
+        symbols = np.append(symbols, np.int32(-1))
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -107,7 +108,8 @@ class Encoder:
                     heapq.heappush(active, rank)
                 index[rank].append(places[start:end])
 
-        note(np.flatnonzero(after[:-1] >= 0))
+        for at in range(0, len(data), 1 << 20):
+            note((at + np.flatnonzero(after[at:min(at + (1 << 20), len(data))] >= 0)).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             places = index.pop(rank)
@@ -137,7 +139,7 @@ class Encoder:
             if place != taken:
                 out.append(place)
                 taken = follow
-        return np.array(out, dtype=np.int64)
+        return np.array(out, dtype=np.int32)
 
     def _words(self, chunks: list[str]):
         """Words of each text; pairs with a mark for special tokens where a text has any."""
@@ -212,7 +214,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
                     [*part.schema.names, "tokens"])
                 at = end
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(on_batches(encode), T.StructType([*docs.schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_tokens(docs: DataFrame, vocabulary: str, tokens: str = "tokens") -> DataFrame:
@@ -238,4 +240,4 @@ def decode_tokens(docs: DataFrame, vocabulary: str, tokens: str = "tokens") -> D
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  [*part.schema.names, "decoded"])
 
-    return docs.mapInArrow(decode, T.StructType([*docs.schema, T.StructField("decoded", T.StringType())]))
+    return docs.mapInArrow(on_batches(decode), T.StructType([*docs.schema, T.StructField("decoded", T.StringType())]))
