@@ -10,16 +10,17 @@ Output logs carry ``__batch`` and ``__active`` columns; the current table
 is the latest row per key, with retracted keys (``__active`` false) left
 out.
 
-Every batch is stored partitioned by ``instance_id``, so a reader that
-needs only some instances lists every batch but reads only their files.
+Every batch is stored in parts, a fixed number of groups of instances, so a
+reader that needs only some instances lists every batch but reads only their
+parts, and a batch has few files however many instances it covers.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,10 +51,15 @@ def batch_done(spark: SparkSession, folder: str, batch_id: int) -> bool:
 
 
 PARTITION = "instance_id"
-# Folder-name column of the per-instance partitions; ``instance_id`` itself
-# stays in the files.
+# Folder-name column of the parts; ``instance_id`` itself stays in the files.
 PART_DIR = "instance_part"
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+PARTS = 31
+
+
+def part() -> Column:
+    """The part of the log that holds a row."""
+    return F.pmod(F.col(PARTITION), F.lit(PARTS))
 
 
 def append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -63,7 +69,8 @@ def append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
         return
     _record_schema(spark, folder, df.schema)
     path = f"{folder.rstrip('/')}/batch={batch_id:09d}/attempt={run_stamp()}"
-    (df.withColumn(PART_DIR, F.col(PARTITION)).write.mode("errorifexists")
+    # Rows of a part meet before they are written, so that it has few files.
+    (df.withColumn(PART_DIR, part()).repartition(PART_DIR).write.mode("errorifexists")
      .partitionBy(PART_DIR).parquet(path))
 
 
@@ -95,12 +102,8 @@ def recorded_schema(spark: SparkSession, folder: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text))
 
 
-def log_folders(spark: SparkSession, folder: str,
-                instances: Sequence[int] | None = None) -> list[str]:
-    """Partition folders of every committed batch, or only of the given
-    instances."""
-    wanted = None if instances is None else {
-        f"{PART_DIR}={NULL_PART if i is None else i}" for i in instances}
+def _part_folders(spark: SparkSession, folder: str, parts: Iterable[int | None] | None) -> list[str]:
+    wanted = None if parts is None else {f"{PART_DIR}={NULL_PART if i is None else i}" for i in parts}
     jvm = spark.sparkContext._jvm
     fs, _ = hadoop_fs(spark, folder)
     found = []
@@ -113,17 +116,39 @@ def log_folders(spark: SparkSession, folder: str,
     return found
 
 
-def read_log(spark: SparkSession, folder: str, schema: T.StructType,
-             instances: Sequence[int] | None = None) -> DataFrame:
-    """All committed batches of the log, or only their rows of the given
-    instances (read from those instances' partitions alone); empty with
-    ``schema`` if none."""
-    paths = log_folders(spark, folder, instances)
+def _parts_of(instances: Sequence[int | None] | None) -> set[int | None] | None:
+    return None if instances is None else {None if i is None else i % PARTS for i in instances}
+
+
+def log_folders(spark: SparkSession, folder: str,
+                instances: Sequence[int | None] | None = None) -> list[str]:
+    """Part folders of every committed batch, or only those that may hold the
+    given instances."""
+    return _part_folders(spark, folder, _parts_of(instances))
+
+
+def read_parts(spark: SparkSession, folder: str, schema: T.StructType,
+               parts: Iterable[int | None] | None) -> DataFrame:
+    """All rows of the given parts in the committed batches; of every part if
+    ``None``, and empty with ``schema`` if there are none."""
+    paths = _part_folders(spark, folder, parts)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_log(spark: SparkSession, folder: str, schema: T.StructType,
+             instances: Sequence[int | None] | None = None) -> DataFrame:
+    """All committed batches of the log, or only their rows of the given
+    instances (read from the parts that hold them); empty with ``schema`` if
+    none."""
+    rows = read_parts(spark, folder, schema, _parts_of(instances))
+    if instances is None:
+        return rows
+    named = F.col(PARTITION).isin([i for i in instances if i is not None])
+    return rows.filter(named | F.col(PARTITION).isNull() if None in instances else named)
+
+
 def current(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest row per ``key`` of an output log, retracted keys left out."""
     w = Window.partitionBy(*key).orderBy(F.desc("__batch"))

@@ -25,3 +25,13 @@ def test_replayed_batch_is_skipped_and_empty_log_keeps_its_shape(spark, tmp_dir)
     logs.append_batch(spark.createDataFrame([(1, "A", 1)], SCHEMA), tmp_dir, 0)
     assert logs.log_folders(spark, tmp_dir) == []
     assert logs.recorded_schema(spark, tmp_dir) == spark.createDataFrame([], SCHEMA).schema
+
+
+def test_many_instances_share_few_files(spark, tmp_dir):
+    rows = spark.range(2000, numPartitions=16).selectExpr("id AS instance_id", "'A' AS wait_type", "id AS v")
+    logs.append_batch(rows, tmp_dir, 0)
+    assert len(logs.log_folders(spark, tmp_dir)) == logs.PARTS
+    stored = logs.read_log(spark, tmp_dir, rows.schema)
+    assert len(stored.inputFiles()) <= 2 * logs.PARTS and stored.count() == 2000
+    asked = logs.read_log(spark, tmp_dir, rows.schema, [5, 1999])
+    assert sorted(r.v for r in asked.collect()) == [5, 1999]
