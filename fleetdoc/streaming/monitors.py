@@ -74,18 +74,18 @@ def _series_recompute(raw_dir: str, out_dir: str, relation: str, series: Sequenc
         batch.persist()
         try:
             logs.append_batch(batch.distinct(), raw_dir, batch_id)
-            # Instances of this batch (a list of servers): only their log
-            # partitions are read back.
-            instances = [r[0] for r in batch.select(logs.PARTITION).distinct().collect()]
+            # Only the parts of the logs with instances of this batch are
+            # read back.
+            parts = [r[0] for r in batch.select(logs.part()).distinct().collect()]
             # The series of this batch; the planner broadcasts them when its
             # size estimate is small and shuffles otherwise.
             touched = batch.select(*series).distinct()
-            rows = (logs.read_log(spark, raw_dir, raw_schema, instances)
+            rows = (logs.read_parts(spark, raw_dir, raw_schema, parts)
                     .join(touched, list(series), "left_semi"))
             # The recomputed and the logged rows of the touched series are
             # each compared twice below; both are bounded by this batch.
             new = compute(rows).persist()
-            log_so_far = logs.read_log(spark, out_dir, _out_schema(new), instances)
+            log_so_far = logs.read_parts(spark, out_dir, _out_schema(new), parts)
             old = (logs.current(log_so_far, out_key)
                    .join(touched, list(series), "left_semi").persist())
             try:
