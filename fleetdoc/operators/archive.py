@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +28,32 @@ def copy_name(instance: Column, database: Column, as_of: dt.datetime) -> Column:
 
 def read_copy(spark: SparkSession, base: str, name: str, relation: str, schema: T.StructType) -> DataFrame:
     """The rows of one relation in one database's copy; none if the copy has nothing about it."""
-    path = f"{base.rstrip('/')}/{name}/relation={relation}"
-    return spark.read.schema(schema).parquet(path) if tables.path_exists(spark, path) else spark.createDataFrame([], schema)
+    path = f"{base.rstrip('/')}/{name}"
+    if not tables.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(T.StructType([T.StructField(relation, schema)])).parquet(path).where(
+        F.col(relation).isNotNull()).select(f"{relation}.*")
 
 
-def _rows_by_copy(df: DataFrame, relation: str, databases: DataFrame, as_of: dt.datetime) -> DataFrame:
-    ident = DATABASE_COLUMN[relation]
-    wanted = databases.select("instance_id", F.col("database_id").alias(ident))
-    return df.join(wanted, ["instance_id", ident], "left_semi").select(
-        *df.columns, copy_name(F.col("instance_id"), F.col(ident), as_of).alias("copy_name"))
+def _rows_by_copy(relations: dict[str, DataFrame], databases: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The rows of every database in all relations, each in the column named after its relation."""
+    parts = []
+    for relation, ident in DATABASE_COLUMN.items():
+        df = relations[relation]
+        wanted = databases.select("instance_id", F.col("database_id").alias(ident))
+        parts.append(df.join(wanted, ["instance_id", ident], "left_semi").select(
+            copy_name(F.col("instance_id"), F.col(ident), as_of).alias("copy_name"),
+            *[F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(r) if r == relation else F.lit(None).cast(relations[r].schema).alias(r)
+              for r in DATABASE_COLUMN]))
+    return reduce(DataFrame.union, parts)
 
 
 def database_archive(relations: dict[str, DataFrame], base: str, as_of: dt.datetime) -> DataFrame:
-    """Copy every online user database to ``<base>/<copy_name>/relation=<relation>``.
+    """Copy every online user database to ``<base>/<copy_name>``.
 
-    A copy holds all rows of the database in the relations of ``DATABASE_COLUMN``. All copies are
-    written beside their place by one job per relation, read back and compared with the
+    A copy holds all rows of the database in the relations of ``DATABASE_COLUMN``, as a rule in one
+    file with a column per relation; ``read_copy`` gives them back. All copies are
+    written beside their place by one job, read back and compared with the
     source row by row; a difference stops the job and leaves earlier copies as they were.
     Then each takes its place, and an earlier copy of the same name moves to ``_replaced``.
 
@@ -57,24 +67,19 @@ def database_archive(relations: dict[str, DataFrame], base: str, as_of: dt.datet
     databases = online_user(latest_rows(relations["server_databases"])).select(
         *DB_KEY, F.col("name").alias("database_name")).checkpoint()
     incoming = f"{base}/_incoming/{run_stamp()}"
-    for relation in DATABASE_COLUMN:
-        rows = _rows_by_copy(relations[relation], relation, databases, as_of).withColumn("relation", F.lit(relation))
-        # Rows of a small database meet in one file, and those of a large one are split over several.
-        (rows.hint("rebalance", F.col("copy_name")).write.mode("append").option("compression", "zstd")
-         .partitionBy("copy_name", "relation").parquet(incoming))
-    place = T.StructType([T.StructField(c, T.StringType()) for c in ("copy_name", "relation")])
-    for relation in DATABASE_COLUMN:
-        rows = _rows_by_copy(relations[relation], relation, databases, as_of)
-        stored = spark.read.schema(T.StructType([*relations[relation].schema, *place])).parquet(incoming)
-        if not multiset_difference(rows, stored.where(F.col("relation") == relation).drop("relation")).isEmpty():
-            raise ContentMismatchError(f"{incoming} does not hold exactly the rows of {relation}")
-    counts = spark.read.schema(place).parquet(incoming).groupBy(*place.names).agg(F.count("*").alias("row_count"))
-    names = F.explode(F.array(*[F.lit(r) for r in DATABASE_COLUMN]))
-    result = (databases.select("*", names.alias("relation"), copy_name(*map(F.col, DB_KEY), as_of).alias("copy_name"))
-              .join(counts, place.names, "left")
-              .select(*DB_KEY, "database_name", "relation", F.coalesce("row_count", F.lit(0)).alias("row_count"), "copy_name")
-              .checkpoint())
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(lambda name: tables.put_in_place(spark, f"{incoming}/copy_name={name}", f"{base}/{name}"),
-                      tables.partition_values(spark, incoming, "copy_name")))
+    rows = _rows_by_copy(relations, databases, as_of)
+    # Rows of a small database meet in one file, and those of a large one are split over several.
+    # Tasks move their files themselves, as there are many; the comparison finds what a failed one may leave.
+    (rows.hint("rebalance", F.col("copy_name")).write.option("compression", "zstd")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("copy_name").parquet(incoming))
+    stored = spark.read.schema(T.StructType([*rows.drop("copy_name").schema, T.StructField("copy_name", T.StringType())])).parquet(incoming)
+    if not multiset_difference(rows, stored).isEmpty():
+        raise ContentMismatchError(f"{incoming} does not hold exactly the rows of the databases")
+    held = stored.groupBy("copy_name").agg(*[F.count(r).alias(r) for r in DATABASE_COLUMN])
+    counts = F.explode(F.array(*[F.struct(F.lit(r).alias("relation"), F.coalesce(r, F.lit(0)).alias("row_count")) for r in DATABASE_COLUMN]))
+    result = (databases.withColumn("copy_name", copy_name(*map(F.col, DB_KEY), as_of)).join(held, "copy_name", "left")
+              .select(*DB_KEY, "database_name", "copy_name", counts.alias("held"))
+              .select(*DB_KEY, "database_name", "held.relation", "held.row_count", "copy_name").checkpoint())
+    written = {name: f"{incoming}/copy_name={name}" for name in tables.partition_values(spark, incoming, "copy_name")}
+    tables.put_all_in_place(spark, written, base)
     return result

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,11 +147,30 @@ def put_in_place(spark: SparkSession, written: str, path: str) -> None:
     _rename(fs, hadoop_fs(spark, written)[1], target)
 
 
+def _children(fs, folder) -> list[str]:
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def put_all_in_place(spark: SparkSession, written: dict[str, str], base: str) -> None:
+    """Move many folders to ``<base>/<name>``, given by name, as ``put_in_place`` does with one."""
+    fs, root = hadoop_fs(spark, base)
+    path, earlier = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, set(_children(fs, root))
+
+    def put(name: str) -> None:
+        target = f"{base.rstrip('/')}/{name}"
+        if name in earlier:
+            put_in_place(spark, written[name], target)
+        elif not fs.rename(path(written[name]), path(target)):
+            raise OSError(f"cannot rename {written[name]} to {target}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(put, written))
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of ``column`` that a table partitioned by it first has folders for."""
     fs, jpath = hadoop_fs(spark, folder)
-    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
-    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+    return [name.partition("=")[2] for name in _children(fs, jpath) if name.startswith(f"{column}=")]
 
 
 def replace_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:

@@ -31,6 +31,14 @@ def test_each_database_gets_its_own_rows(spark, tmp_dir):
     assert all("2026-12-31_06-30-15" in r.copy_name for r in result)
 
 
+def test_a_database_has_one_file_for_all_relations(spark, tmp_dir):
+    own = dict(instance_id=1, database_id=5)
+    fleet = _fleet(spark, (1, 5, "a", "ONLINE", at(1)), master_files=[own], file_io_stats=[own], store_queries=[own])
+    result = archive.database_archive(fleet, tmp_dir + "/copies", AS_OF)
+    assert result.where("row_count = 1").count() == 4
+    assert len(spark.read.parquet(f"{tmp_dir}/copies/{result.first().copy_name}").inputFiles()) == 1
+
+
 def test_a_new_copy_replaces_the_old_one_whole(spark, tmp_dir):
     base, database = tmp_dir + "/copies", (1, 5, "a", "ONLINE", at(1))
     file = dict(instance_id=1, database_id=5, file_id=1)
