@@ -235,6 +235,15 @@ def test_one_spike_in_a_steady_statement_is_found(spark):
     assert [r.interval_end for r in found] == [base + dt.timedelta(hours=42)]
 
 
+def test_outliers_compute_the_intervals_once(spark):
+    from fleetdoc.operators.deltas import query_stats_deltas
+    from fleetdoc.operators.models import statement_cpu_outliers
+    counters = spark.read.parquet(os.path.join(data_root(), "sf0.01", "query_stats.parquet"))
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+             for df in (query_stats_deltas(counters), statement_cpu_outliers(counters))]
+    assert scans[0] == scans[1] > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_spikes_are_baseline_rows_over_both_thresholds(spark, folder):
     d = os.path.join(data_root(), folder)
