@@ -84,6 +84,13 @@ def test_empty_export(spark, tmp_dir, fmt):
     assert back.schema == df.schema and back.isEmpty()
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_exports_are_compressed(spark, tmp_dir, fmt):
+    df = spark.createDataFrame([(1, "a")], "instance_id bigint, sql_handle string")
+    parts = [n for n in os.listdir(written(df, tmp_dir, fmt)) if n.startswith("part-")]
+    assert parts and all(n.endswith(f".{fmt}.gz") for n in parts)
+
+
 def test_profile_leaves_out_extremes_without_one_text(spark):
     df = spark.createDataFrame([(1, 2.5, True, ["a"]), (3, None, False, [])], "a int, b double, c boolean, d array<string>")
     got = {r.column_name: tuple(r)[3:] for r in export_profile({("t", "csv"): df}).collect()}
