@@ -10,8 +10,8 @@ string in it with the lowest hash, as equal windows do. Neighbouring windows wit
 one anchor form a stretch. Equal stretches (128 bits of their hashes agree) are
 settled by their order alone. The distinct stretches of an anchor go to one task,
 whose suffix array puts equal windows next to each other. A passage of many documents borders on other text in
-each, so its anchors have more distinct stretches than an array may cover; those
-are split into their windows, and of equal windows only the earliest stays.
+each, so its anchors may have more distinct stretches than an array may cover; those
+are split by longer anchors, and at last into single windows, which their order settles.
 
 Ids in no order to each other (repeated or null ones, nulls last) follow the
 rows' positions in the input, which must be a stored table.
@@ -31,27 +31,28 @@ from fleetdoc.llm.suffixes import suffix_array
 from fleetdoc.llm.words import byte_hashes, pieces, running_hashes, slice_hashes
 
 LENGTH, ANCHOR = 100, 32
-# Text that one suffix array covers, in which all stretches of an anchor must lie,
-# and text that one task receives.
-ARRAY_BYTES, TASK_BYTES = 1 << 15, 1 << 20
+# Most text that one suffix array covers, in which all stretches of an anchor must lie;
+# text of several anchors that share an array, which stays in cache; and text that one task receives.
+ARRAY_BYTES, SHARED_BYTES, TASK_BYTES = 1 << 20, 1 << 16, 1 << 20
 # Stored bytes whose stretches meet in one task.
 BUCKET_BYTES = 2 << 20
 # Stretches that a task sends at a time.
 SENT_STRETCHES = 150_000
-# Text whose windows a task compares at a time.
-SPLIT_BYTES = 4 << 20
 _NO_ID = (1 << 63) - 1
 _FIELDS = [("anchor", "u8"), ("stretch", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "i4"), ("count", "i4")]
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """All stretches of several texts: anchor, content, text (as ``row``), start, and number of windows."""
-    width = length - ANCHOR + 1
-    grams = len(data) - ANCHOR + 1
+def stretches(data: np.ndarray, bounds: np.ndarray, length: int, size: int = ANCHOR) -> np.ndarray:
+    """All stretches of several texts: anchor, content, text (as ``row``), start, and number of windows.
+
+    Anchors have ``size`` bytes.
+    """
+    width = length - size + 1
+    grams = len(data) - size + 1
     if len(data) < length:
         return np.zeros(0, dtype=_FIELDS)
     total = byte_hashes(data)
-    hashes = running_hashes(total, ANCHOR)
+    hashes = running_hashes(total, size)
     bits = np.uint64(int(grams).bit_length())
     low = (hashes >> bits << bits) | np.arange(grams, dtype=np.uint64)
     span = 1
@@ -85,6 +86,17 @@ def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[again], found[~again]
 
 
+def _joined(found: np.ndarray) -> np.ndarray:
+    """Stretches of one text that follow each other, as one."""
+    found = found[np.lexsort((found["start"], found["row"]))]
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = (found["row"][1:] != found["row"][:-1]) | (found["start"][1:] != found["start"][:-1] + found["count"][:-1])
+    out = found[new]
+    if len(found):
+        out["count"] = np.add.reduceat(found["count"], np.flatnonzero(new))
+    return out
+
+
 _FOUND = "row bigint, start int, count int, anchor bigint, often boolean"
 
 
@@ -99,23 +111,28 @@ def _rows(found: np.ndarray, anchors: bool, often: np.ndarray | None = None) ->
                                        pa.array(often)], ["row", "start", "count", "anchor", "often"])
 
 
-def _compare(docs: DataFrame, length: int) -> DataFrame:
-    """Stretches that repeat an earlier one, and those whose anchor has other stretches too."""
-    buckets = 1 << (text_bytes(docs, "text") // BUCKET_BYTES).bit_length()
+def _compare(docs: DataFrame, length: int, size: int, buckets: int) -> DataFrame:
+    """Stretches that repeat an earlier one, and those whose anchor has other stretches too.
+
+    Texts may be parts of a document, each with its ``start`` there.
+    """
     shift = np.uint64(65 - buckets.bit_length())
+    parts = "start" in docs.columns
 
     def emit(batches):
-        held, size = [], 0
+        held, waiting = [], 0
         for rows, data, bounds in pieces(batches, "text"):
-            found = stretches(data, bounds, length)
+            found = stretches(data, bounds, length, size)
             at = found["row"]
-            found["doc"], found["row"] = rows.column("doc").to_numpy()[at], rows.column("row").to_numpy()[at]
+            if parts:
+                found["start"] += rows.column("start").to_numpy()[at]
+            found["doc"], found["row"] = (rows.column(x).to_numpy()[at] for x in ("doc", "row"))
             held.append(found)
-            size += len(found)
-            if size > SENT_STRETCHES:
+            waiting += len(found)
+            if waiting > SENT_STRETCHES:
                 yield from flush(held)
-                held, size = [], 0
-        if size:
+                held, waiting = [], 0
+        if waiting:
             yield from flush(held)
 
     def flush(held):
@@ -126,14 +143,14 @@ def _compare(docs: DataFrame, length: int) -> DataFrame:
     def meet(table):
         found = unpacked(table, _FIELDS)
         if table["bucket"][0].as_py() < 0:
-            return pa.Table.from_batches([_rows(found, False)])
+            return pa.Table.from_batches([_rows(_joined(found), False)])
         again, first = _settle(found)
         mixed = np.zeros(len(first) + 1, dtype=bool)
         mixed[1:-1] = first["anchor"][1:] == first["anchor"][:-1]
         group = np.cumsum(~mixed[:-1]) - 1
         often = np.bincount(group, first["count"] + length - 1.0)[group] > ARRAY_BYTES if len(first) else mixed[1:]
         several = mixed[1:] | mixed[:-1]
-        return pa.Table.from_batches([_rows(again, False), _rows(first[several], True, often[several])])
+        return pa.Table.from_batches([_rows(_joined(again), False), _rows(first[several], True, often[several])])
 
     return docs.mapInArrow(on_batches(emit), packed_schema(_FIELDS)).groupBy("bucket").applyInArrow(on_table(meet), _FOUND)
 
@@ -152,9 +169,12 @@ def _earlier(texts: list[bytes], order: np.ndarray, counts: np.ndarray, length:
     window[np.repeat(first, counts) + offset] = np.arange(len(offset))
     ranked = suffix_array(data)
     ranked = ranked[window[ranked] >= 0]
-    # Suffixes with equal first bytes are neighbours; compare those bytes.
-    views = np.lib.stride_tricks.sliding_window_view(data, length)
-    same = np.concatenate([[False], (views[ranked[1:]] == views[ranked[:-1]]).all(axis=1)])
+    # Suffixes with equal first bytes are neighbours; compare those bytes, some at a time.
+    views, same = np.lib.stride_tricks.sliding_window_view(data, length), np.zeros(len(ranked), dtype=bool)
+    for at in range(1, len(ranked), 1 << 14):
+        end = min(at + (1 << 14), len(ranked))
+        near = views[ranked[at - 1:end]]
+        same[at:end] = (near[1:] == near[:-1]).all(axis=1)
     kind = np.cumsum(~same) - 1
     windows = window[ranked]
     rank = np.repeat(order, counts)[windows]
@@ -174,8 +194,8 @@ def _search(table: pa.Table, length: int) -> pa.Table:
     groups = np.flatnonzero(np.diff(anchor, prepend=anchor[0] - 1 if anchor[0] > 0 else anchor[0] + 1))
     out, at = [], 0
     while at < len(texts):
-        # As many whole anchors as fit; each one does.
-        limit = np.searchsorted(ends, (ends[at - 1] if at else 0) + ARRAY_BYTES, "right")
+        # As many whole anchors as fit, or one larger one.
+        limit = np.searchsorted(ends, (ends[at - 1] if at else 0) + SHARED_BYTES, "right")
         later = groups[groups > at]
         fitting = later[later <= limit]
         end = int(fitting[-1] if len(fitting) else later[0] if len(later) else len(texts))
@@ -209,56 +229,51 @@ def _cut(data: np.ndarray, spans: list[tuple[int, int]]) -> tuple[bytes, list[di
     return b"".join(kept), [{"start": a, "end": b} for a, b in merged]
 
 
-def _wanted(rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, place in the piece, start, number of windows and anchor of the stretches listed in ``wanted``."""
-    wanted = rows.column("wanted")
-    sizes = wanted.value_lengths().to_numpy()
-    start, count, anchor = (x.to_numpy() for x in wanted.flatten().flatten())
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, bounds[owner] + start, start, count, anchor
+_TEXTS = "anchor bigint, doc bigint, row bigint, start int, count int, often boolean, text binary"
 
 
-def _with_wanted(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Texts that hold some of the given stretches, with a list of them."""
-    wanted = found.groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("wanted"))
-    return docs.join(wanted, "row").select("doc", "row", "text", "wanted")
-
+def _texts(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """The given stretches with their texts."""
+    def fetch(batches):
+        for rows, data, bounds in pieces(batches, "text"):
+            wanted = rows.column("wanted")
+            sizes = wanted.value_lengths().to_numpy()
+            start, count, anchor, often = wanted.flatten().flatten()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            begin = bounds[owner] + start.to_numpy()
+            ends = begin + count.to_numpy() + length - 1
+            cuts = [data[a:b].tobytes() for a, b in zip(begin.tolist(), ends.tolist(), strict=True)]
+            doc, row = (rows.column(x).take(pa.array(owner)) for x in ("doc", "row"))
+            yield pa.RecordBatch.from_arrays([anchor, doc, row, start, count, often, pa.array(cuts, pa.binary())],
+                                             ["anchor", "doc", "row", "start", "count", "often", "text"])
 
-def _repeated_windows(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """Windows of the given stretches that repeat an earlier one, as runs.
+    wanted = found.groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor", "often")).alias("wanted"))
+    return docs.join(wanted, "row").select("doc", "row", "text", "wanted").mapInArrow(on_batches(fetch), _TEXTS)
 
-    A task settles its own windows first and passes on one of each content.
-    """
 
-    def split(batches):
-        for rows, data, bounds in pieces(batches, "text", SPLIT_BYTES):
-            owner, begin, start, count, anchor = _wanted(rows, bounds)
-            stretch = np.repeat(np.arange(len(count)), count)
-            place = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-            at = begin[stretch] + place
-            doc, row = (rows.column(x).to_numpy()[owner[stretch]] for x in ("doc", "row"))
-            anchor, start = anchor[stretch], (start[stretch] + place).astype(np.int32)
-            content = slice_hashes(byte_hashes(data), at, at + length).view(np.int64)
-            order = np.lexsort((start, row, doc, content, anchor))
-            again = np.zeros(len(order), dtype=bool)
-            again[order[1:]] = (content[order[1:]] == content[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
-            new = again & ~(np.concatenate([[False], again[:-1]])[:len(again)] & (place > 0))
-            runs, first = np.flatnonzero(new), np.flatnonzero(~again)
-            sizes = np.bincount(np.cumsum(new)[again] - 1, minlength=len(runs))
-            out = np.concatenate([runs, first])
-            known = np.arange(len(out)) < len(runs)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[out]), pa.array(content[out], mask=known), pa.array(doc[out]), pa.array(row[out]), pa.array(start[out]),
-                 pa.array(np.concatenate([sizes, np.ones(len(first), np.int64)]), pa.int32())],
-                ["anchor", "content", "doc", "row", "start", "count"])
+def _found(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches that repeat an earlier one, and the texts of others by anchors that one suffix array can cover.
 
-    windows = stored(_with_wanted(docs, found).mapInArrow(
-        on_batches(split), "anchor bigint, content bigint, doc bigint, row bigint, start int, count int"), "windows")
-    first = windows.where("content IS NOT NULL")
-    earliest = first.groupBy("anchor", "content").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
-    # Places are unique, so a window that very many documents share weighs on no task.
-    later = first.join(earliest.select("first.row", "first.start"), ["row", "start"], "left_anti")
-    return later.union(windows.where("content IS NULL").select(later.columns)).select("row", "start", "count")
+    An anchor with too much text is split by longer ones. Anchors as long as a window have one content each.
+    """
+    buckets = 1 << (text_bytes(docs, "text") // BUCKET_BYTES).bit_length()
+    found = stored(_compare(docs, length, ANCHOR, buckets), "stretches")
+    repeated = found.where("anchor IS NULL")
+    texts = stored(_texts(docs, found.where("anchor IS NOT NULL"), length), "texts")
+    for size in ((ANCHOR + length) // 2, length):
+        often = texts.where("often")
+        if often.isEmpty():
+            break
+        found = stored(_compare(often.select("doc", "row", "start", "text"), length, size, buckets), "stretches")
+        repeated = repeated.union(found.where("anchor IS NULL"))
+        # Each new stretch lies in one of the old ones.
+        inside = (F.col("old.row") == F.col("new.row")) & F.col("new.start").between(
+            F.col("old.start"), F.col("old.start") + F.col("old.count") - 1)
+        shorter = often.alias("old").join(found.where("anchor IS NOT NULL").alias("new"), inside).select(
+            "new.anchor", "old.doc", "new.row", "new.start", "new.count", "new.often", F.substring(
+                "old.text", F.col("new.start") - F.col("old.start") + 1, F.col("new.count") + length - 1).alias("text"))
+        texts = texts.where("NOT often").union(stored(shorter, "texts"))
+    return repeated.select("row", "start", "count"), texts
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -273,29 +288,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ids, texts = (names[docs.columns.index(x)] for x in (doc_id, text))
     plain = numbered.select(F.coalesce(F.col(ids).cast("long"), F.lit(_NO_ID)).alias("doc"), "row",
                             F.col(texts).alias("text"))
-    found = stored(_compare(plain, length), "stretches")
-    open_ones = found.where("anchor IS NOT NULL AND NOT often")
-
-    def fetch(batches):
-        for rows, data, bounds in pieces(batches, "text"):
-            owner, begin, start, count, anchor = _wanted(rows, bounds)
-            cuts = [data[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), rows.column("doc").take(pa.array(owner)), rows.column("row").take(pa.array(owner)),
-                 pa.array(start), pa.array(count), pa.array(cuts, pa.binary())],
-                ["anchor", "doc", "row", "start", "count", "text"])
-
-    size = open_ones.agg(F.sum(F.col("count") + length)).first()[0] or 0
-    tasks = size // TASK_BYTES + 1
-    repeated = _with_wanted(plain, open_ones).mapInArrow(
-        on_batches(fetch), "anchor bigint, doc bigint, row bigint, start int, count int, text binary").groupBy(
-        F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(
+    known, others = _found(plain, length)
+    tasks = (others.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES + 1
+    repeated = others.drop("often").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(
         on_table(lambda table: _search(table, length)), "row bigint, start int, count int")
-    often = found.where("often")
-    if not often.isEmpty():
-        repeated = repeated.union(_repeated_windows(plain, often, length))
-    spans = found.where("anchor IS NULL").select("row", "start", "count").union(repeated).groupBy("row").agg(
-        F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = known.union(repeated).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def remove(batches):
         for rows, data, bounds in pieces(batches, texts):

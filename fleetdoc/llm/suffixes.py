@@ -1,12 +1,8 @@
-"""Suffix arrays in linear time by grouping suffixes, without recursion.
+"""Suffix arrays by growing prefixes, as whole-array sorts.
 
-The Lyndon prefix of a suffix ends where the next smaller suffix starts. The
-first phase sorts suffixes into groups of equal Lyndon prefixes. Groups are
-taken from the highest down; each member's nearest position before it in a
-lower group has a Lyndon prefix that goes on with the member's, so such
-positions move up, those followed by more members further. The second phase
-walks the order from its start: each suffix settles those whose Lyndon prefix
-ends where it begins, each next in its group.
+Suffixes are first sorted by their first few bytes. A suffix's rank then stands for
+those bytes, so the ranks at a few places further on stand for a prefix several
+times as long. Each round sorts only the suffixes that others still tie with.
 """
 
 from __future__ import annotations
@@ -14,76 +10,45 @@ from __future__ import annotations
 import numpy as np
 
 
-def _grouped(data: np.ndarray) -> tuple[list[int], list[int]]:
-    """Start of each suffix's group in the order, and the position before it in a lower group."""
-    ranked = np.argsort(data, kind="stable")
-    counts = np.bincount(data, minlength=256)
-    starts = np.cumsum(counts) - counts
-    places = np.empty(len(data), dtype=np.int64)
-    places[ranked] = np.arange(len(data))
-    order, place, group = ranked.tolist(), places.tolist(), starts[data].tolist()
-    size = [0] * len(order)
-    for start, count in zip(starts.tolist(), counts.tolist(), strict=True):
-        if count:
-            size[start] = count
-    lower = [-1] * len(order)
-
-    def move(moved: list[int]) -> None:
-        """Make the given positions, at the back of their groups, groups of their own."""
-        for p in moved:
-            start = group[p]
-            left = size[start] = size[start] - 1
-            last, at = start + left, place[p]
-            other = order[last]
-            order[at], order[last], place[other], place[p] = other, p, at, last
-        fresh = [group[p] + size[group[p]] for p in moved]
-        for p, start in zip(moved, fresh, strict=True):
-            group[p] = start
-            size[start] += 1
-
-    end = len(order)
-    while end > 0:
-        i = order[end - 1]
-        start = group[i]
-        if end - start == 1:
-            p = i - 1
-            while p >= 0 and group[p] >= start:
-                p = lower[p]
-            lower[i] = p
-            if p >= 0 and size[group[p]] > 1:
-                move([p])
-        else:
-            followers: dict[int, int] = {}
-            for i in sorted(order[start:end]):
-                p = i - 1
-                while p >= 0 and group[p] >= start:
-                    p = lower[p]
-                lower[i] = p
-                if p >= 0:
-                    followers[p] = followers.get(p, 0) + 1
-            by_count: dict[int, list[int]] = {}
-            for p, count in followers.items():
-                by_count.setdefault(count, []).append(p)
-            for count in sorted(by_count, reverse=True):
-                move(by_count[count])
-        end = start
-    return group, lower
+def _sorted(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the keys, and the keys in that order."""
+    if int(keys.max()).bit_length() + bits > 64:
+        order = np.argsort(keys)
+        return order, keys[order]
+    # Sorting values is much faster than sorting places, so each key carries its own.
+    both = np.sort(keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64))
+    return (both & np.uint64((1 << bits) - 1)).astype(np.int64), both >> np.uint64(bits)
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``data`` (bytes) in lexicographic order."""
-    if len(data) == 0:
+    count = len(data)
+    if count == 0:
         return np.zeros(0, dtype=np.int64)
-    group, lower = _grouped(data)
-    free, out, done = list(range(len(group))), [-1] * len(group), [False] * len(group)
-    i = len(group) - 1
-    for rank in range(-1, len(group)):
-        if rank >= 0:
-            i = out[rank] - 1
-        while i >= 0 and not done[i]:
-            done[i] = True
-            start = group[i]
-            out[free[start]] = i
-            free[start] += 1
-            i = lower[i]
-    return np.array(out)
+    bits = count.bit_length()
+    # Nine bits a byte, as the end of the data comes before any byte.
+    known = max(1, (64 - bits) // 9)
+    padded = np.zeros(count + known, dtype=np.uint64)
+    padded[:count] = data
+    padded[:count] += np.uint64(1)
+    keys = np.zeros(count, dtype=np.uint64)
+    for k in range(known):
+        keys = keys << np.uint64(9) | padded[k:k + count]
+    parts = max(2, 64 // bits - 1)
+    # Ranks count from one; the last cell stands for all places past the end.
+    ranks, order, open_ones = np.zeros(count + 1, dtype=np.uint64), np.arange(count), np.arange(count)
+    while True:
+        place, keys = _sorted(keys, bits)
+        order[open_ones] = members = order[open_ones][place]
+        new = np.ones(len(keys) + 1, dtype=bool)
+        new[1:-1] = keys[1:] != keys[:-1]
+        first = np.maximum.accumulate(np.where(new[:-1], np.arange(len(keys)), 0))
+        ranks[members] = open_ones[first] + 1
+        tied = ~(new[:-1] & new[1:])
+        open_ones, members = open_ones[tied], members[tied]
+        if len(open_ones) == 0:
+            return order
+        keys = ranks[members]
+        for k in range(1, parts):
+            keys = keys << np.uint64(bits) | ranks[np.minimum(members + k * known, count)]
+        known *= parts

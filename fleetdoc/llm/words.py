@@ -82,11 +82,11 @@ def running_hashes(total: np.ndarray, size: int) -> np.ndarray:
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column, joined, and where each text starts (and the end).
+    """The bytes of a text or binary column, joined, and where each text starts (and the end).
 
     A null text counts as an empty one.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None or len(bounds) == 0:

@@ -123,6 +123,24 @@ def test_repeats_of_a_passage_in_many_documents(spark, monkeypatch):
         assert got[i].decode() == "".join(c for k, c in enumerate(text) if k not in gone)
 
 
+def test_repeats_of_a_passage_with_more_borders_than_an_array_covers(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(110))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(60)) + passage for _ in range(12_000)]
+    docs = table(spark, texts).select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("row"), "text")
+    first = repeats._compare(docs, repeats.LENGTH, repeats.ANCHOR, 4)
+    assert first.where("often").count() > 1000
+    # Few finds per document, however many share the passage.
+    known, left = repeats._found(docs, repeats.LENGTH)
+    assert known.count() + left.count() < 5 * len(texts) and left.where("often").isEmpty()
+    seen, kept = set(), []
+    for text in texts:
+        starts = [k for k in range(71) if text[k:k + 100] in seen]
+        seen.update(text[k:k + 100] for k in range(71))
+        kept.append(text[:starts[0]] if starts else text)
+    assert [r.kept.decode() for r in repeats.remove_repeats(table(spark, texts)).orderBy("doc_id").collect()] == kept
+
+
 def test_tokens_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
