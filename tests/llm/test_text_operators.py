@@ -203,6 +203,30 @@ def test_likelihood(spark):
     assert sum(rows[i].score for i in held[4:]) > sum(rows[i].base_score for i in held[4:])
 
 
+def test_likelihood_predicts_rarer_words_from_their_context(spark):
+    rng = random.Random(9)
+    # Made up: ten topics of 50 words that never mix within a text, so that no word is frequent.
+    texts = [" ".join(f"{'abcdefghij'[i % 10]}{rng.randrange(50)}" for _ in range(80)) for i in range(2000)]
+    held = language_model.score_documents(table(spark, texts), F.col("doc_id") % 7 != 0).where("held_out")
+    gain = held.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    # Knowing the topic makes a word ten times as likely, which is 1 in log10.
+    assert gain > 0.5
+
+
+def test_chances_of_all_tokens_sum_to_one():
+    rng = np.random.default_rng(4)
+    words = language_model.Vocabulary(rng.integers(0, 1 << 60, 3000).astype(np.uint64), 9000 // np.arange(1, 3001),
+                                      rng.integers(0, 9, language_model.ENDINGS), 9000)
+    trainer, count = language_model.Trainer(words), len(words.kinds)
+    trainer.learn(language_model.in_line(rng.integers(0, count, 5000), np.array([0, 5000]), count)[0])
+    # Each output after the same words; the last words are the context.
+    outputs = np.concatenate([np.tile([7, 2000, 40, 3001], (count, 1)), np.arange(count)[:, None]], axis=1).ravel()
+    line, places = language_model.in_line(outputs, np.arange(0, len(outputs) + 1, 5), count)
+    chances = 10 ** language_model.log_chances(trainer.model, words, line, places)
+    assert chances[4::5].sum() == pytest.approx(1, abs=1e-4)
+    assert chances[4::5].std() > 0
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
