@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from fleetdoc.llm.packing import aside, packed, packed_schema, unpacked
 from fleetdoc.llm.storage import on_batches, on_table, stored, text_bytes
 from fleetdoc.llm.suffixes import suffix_array
-from fleetdoc.llm.words import byte_hashes, pieces, running_hashes, slice_hashes
+from fleetdoc.llm.words import byte_hashes, mix, pieces, running_hashes, slice_hashes
 
 LENGTH, ANCHOR = 100, 32
 # Most text that one suffix array covers, in which all stretches of an anchor must lie;
@@ -78,6 +78,14 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int, size: int = ANC
     return out
 
 
+def anchor_buckets(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each anchor, for a power of two of them.
+
+    Anchors are the lowest hashes of their windows, so their own first bits are nearly all zero.
+    """
+    return (mix(anchors) & np.uint64(buckets - 1)).astype(np.int64)
+
+
 def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Stretches that repeat an earlier one, and the first of each content, sorted by anchor."""
     found = found[np.lexsort((found["start"], found["row"], found["doc"], found["stretch"], found["anchor"]))]
@@ -116,7 +124,6 @@ def _compare(docs: DataFrame, length: int, size: int, buckets: int) -> DataFrame
 
     Texts may be parts of a document, each with its ``start`` there.
     """
-    shift = np.uint64(65 - buckets.bit_length())
     parts = "start" in docs.columns
 
     def emit(batches):
@@ -138,7 +145,7 @@ def _compare(docs: DataFrame, length: int, size: int, buckets: int) -> DataFrame
     def flush(held):
         again, first = _settle(np.concatenate(held))
         yield packed(again, aside(again["row"], buckets))
-        yield packed(first, (first["anchor"] >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(first), np.int64))
+        yield packed(first, anchor_buckets(first["anchor"], buckets))
 
     def meet(table):
         found = unpacked(table, _FIELDS)

@@ -141,6 +141,19 @@ def test_repeats_of_a_passage_with_more_borders_than_an_array_covers(spark):
     assert [r.kept.decode() for r in repeats.remove_repeats(table(spark, texts)).orderBy("doc_id").collect()] == kept
 
 
+def test_anchors_are_dealt_evenly(spark, monkeypatch):
+    def bounded(rows, fields, read=repeats.unpacked):
+        found = read(rows, fields)
+        assert len(found) < 600
+        return found
+
+    monkeypatch.setattr(repeats, "unpacked", bounded)
+    rng = random.Random(9)
+    docs = table(spark, ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(200)]).selectExpr("doc_id doc", "doc_id row", "text")
+    # Some 12,000 stretches, of which none repeats another.
+    assert repeats._compare(docs, repeats.LENGTH, repeats.ANCHOR, 64).where("anchor IS NULL").isEmpty()
+
+
 def test_tokens_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
