@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from fleetdoc.llm.storage import on_batches
-from fleetdoc.llm.words import gather
+from fleetdoc.llm.storage import give_back, on_batches
+from fleetdoc.llm.words import gather, pieces
 
-# Distinct words whose tokens a task keeps at hand.
-KEPT_WORDS = 2_000_000
+# Bytes of text that a task encodes at a time, however much it receives at once.
+TEXT_BYTES = 4 << 20
+# Distinct words whose tokens a task keeps at hand, distinct words split at a time, and words whose tokens it returns at a time.
+KEPT_WORDS, SPLIT_WORDS, SENT_WORDS = 1_000_000, 1 << 14, 1 << 18
 
 
 def _byte_symbols() -> list[str]:
@@ -108,8 +110,8 @@ class Encoder:
                     heapq.heappush(active, rank)
                 index[rank].append(places[start:end])
 
-        for at in range(0, len(data), 1 << 20):
-            note((at + np.flatnonzero(after[at:min(at + (1 << 20), len(data))] >= 0)).astype(np.int32))
+        for at in range(0, len(data), 1 << 18):
+            note((at + np.flatnonzero(after[at:min(at + (1 << 18), len(data))] >= 0)).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             places = index.pop(rank)
@@ -160,7 +162,8 @@ class Encoder:
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of texts without spaces, joined, and where each text's start (and the end)."""
         numbers, parts, sizes = Numbers(), [], []
-        for words in self._words(chunks):
+        runs = (chunks[at:at + SPLIT_WORDS] for at in range(0, len(chunks), SPLIT_WORDS))
+        for words in chain.from_iterable(map(self._words, runs)):
             parts += [-1 - self._special[w] if special else numbers[w] for w, special in words] if isinstance(
                 words, tuple) else map(numbers.__getitem__, words)
             sizes.append(len(parts))
@@ -187,8 +190,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
 
     def encode(batches):
         encoder, known = Encoder(definition.value), Numbers()
+        # Parsing takes more memory than what it leaves.
+        give_back()
         values, first = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
-        for batch in batches:
+        for batch, *_ in pieces(batches, text, TEXT_BYTES):
             if len(known) > KEPT_WORDS:
                 known, values, first = Numbers(), values[:0], first[:1]
             rows = []
@@ -201,9 +206,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
                 first = np.concatenate([first, len(values) + ends[1:]])
                 values = np.concatenate([values, more.astype(np.int32)])
             at = 0
-            while at < len(rows):  # about a million words at a time
+            while at < len(rows):
                 end, held = at, 0
-                while end < len(rows) and held < 1 << 20:
+                while end < len(rows) and held < SENT_WORDS:
                     held += len(rows[end])
                     end += 1
                 tokens, ends = gather(values, first, np.concatenate(rows[at:end]))

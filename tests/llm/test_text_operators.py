@@ -165,6 +165,21 @@ def test_tokens_match_the_library(spark):
         assert row.tokens == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_of_many_texts_at_once(spark, monkeypatch):
+    def bounded(self, chunks, encode=tokenizer.Encoder.encode):
+        assert sum(map(len, chunks)) <= 10_000
+        return encode(self, chunks)
+
+    for name, limit in (("TEXT_BYTES", 10_000), ("KEPT_WORDS", 3000), ("SPLIT_WORDS", 100), ("SENT_WORDS", 300)):
+        monkeypatch.setattr(tokenizer, name, limit, raising=False)
+    monkeypatch.setattr(tokenizer.Encoder, "encode", bounded)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng, library = random.Random(10), Tokenizer.from_file(path)
+    texts = [" ".join("".join(rng.choices("abcdeé\n1", k=8)) for _ in range(150)) for _ in range(60)]
+    rows = tokenizer.encode_texts(table(spark, texts).coalesce(1), path).orderBy("doc_id").collect()
+    assert [r.tokens for r in rows] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_notices(spark):
     texts = ODD + ["foo " * 50 + x.upper() + " bar" * 50 for x in licenses.TEMPLATES.values()]
     found = {(r.doc_id, r.license) for r in licenses.find_notices(table(spark, texts)).collect()}
